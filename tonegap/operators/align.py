@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonegap.functions.numeric import round_half_even
-from tonegap.operators.asof import asof_join
+from tonegap.operators.asof import asof_join, asof_join_windows
 
 DEFAULT_SENTIMENT = 0.0
 DEFAULT_RETURN = 0.0
@@ -52,8 +52,15 @@ def daily_return(
     compares the same close with itself.  0.0 and imputed when either close is
     missing or the previous close is 0.
     """
-    cur = asof_join(frame, bars, ["series_id"], "day", "bar_date", ["close"], 0, window_days, "_cur")
-    both = asof_join(cur, bars, ["series_id"], "day", "bar_date", ["close"], 1, prev_window_days, "_prev")
+    both = asof_join_windows(
+        frame,
+        bars,
+        ["series_id"],
+        "day",
+        "bar_date",
+        ["close"],
+        {"_cur": (0, window_days), "_prev": (1, prev_window_days)},
+    )
     c, p = F.col("_cur.close"), F.col("_prev.close")
     ok = c.isNotNull() & p.isNotNull() & (p != 0)
     pct = round_half_even((c - p) / p * 100, 2)

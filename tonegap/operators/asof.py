@@ -61,3 +61,31 @@ def asof_join(
     best = latest_within(right, keys, right_on, values, min_lag, max_lag, target="_target", hit_name=hit_name)
     best = best.withColumnRenamed("_target", left_on)
     return left.join(best, on=[*keys, left_on], how="left")
+
+
+def asof_join_windows(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_on: str,
+    right_on: str,
+    values: Sequence[str],
+    windows: dict[str, tuple[int, int]],
+) -> DataFrame:
+    """Several bounded as-of lookups against the same right side in one pass.
+
+    ``windows`` maps an output struct name to its ``(min_lag, max_lag)``.  The
+    right rows are spread once over the union of the lags and one aggregation
+    keeps the newest candidate of each window.
+    """
+    lo = min(w[0] for w in windows.values())
+    hi = max(w[1] for w in windows.values())
+    hit = F.struct(F.col(right_on), *[F.col(v) for v in values])
+    spread = right.select(
+        *keys, hit.alias("_hit"), F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_lag")
+    ).select(*keys, F.date_add(F.col(f"_hit.{right_on}"), F.col("_lag")).alias(left_on), "_hit", "_lag")
+    aggs = [
+        F.max(F.when(F.col("_lag").between(a, b), F.col("_hit"))).alias(name) for name, (a, b) in windows.items()
+    ]
+    best = spread.groupBy(*keys, left_on).agg(*aggs)
+    return left.join(best, on=[*keys, left_on], how="left")

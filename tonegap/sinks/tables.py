@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tonegap.session import new_work_dir
 
@@ -31,8 +32,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+def write_partitions(
+    df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet", cluster: Sequence[str] = ()
+) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    ``cluster`` names partition columns to shuffle on first, so each folder is
+    written by one task as one file instead of one file per task.  Use it only
+    where a folder's rows are bounded (e.g. one row per series and day).
+    """
+    if cluster:
+        df = df.repartition(*cluster)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -42,23 +52,43 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fm
     )
 
 
-def append_batch(df: DataFrame, path: str, batch_id: int, partition_cols: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Write ``df`` as batch ``batch_id`` of an append log; replaying the batch replaces it."""
+def append_batch(
+    df: DataFrame,
+    path: str,
+    batch_id: int,
+    partition_cols: Sequence[str] = (),
+    fmt: str = "parquet",
+    cluster: bool = False,
+) -> None:
+    """Write ``df`` as batch ``batch_id`` of an append log; replaying the batch replaces it.
+
+    ``cluster=True`` groups rows by ``partition_cols`` before writing (see
+    ``write_partitions``).
+    """
     tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-    write_partitions(tagged, path, [BATCH_COLUMN, *partition_cols], fmt)
+    write_partitions(tagged, path, [*partition_cols, BATCH_COLUMN], fmt, tuple(partition_cols) if cluster else ())
 
 
-def read_log(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read an append log with its declared schema; an absent log reads as empty."""
-    from pyspark.sql import types as T
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read an append log with its declared schema; an absent log reads as empty."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    try:
-        return spark.read.schema(full).format(fmt).load(path)
-    except Exception as exc:  # the log does not exist yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], full)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).format(fmt).load(path)
+
+
+def next_batch_id(log: DataFrame) -> int:
+    """One more than the highest batch in the log (0 for an empty log); a one-row aggregate."""
+    top = log.agg(F.max(BATCH_COLUMN).alias("m")).first()["m"]
+    return 0 if top is None else int(top) + 1
 
 
 def latest_per_key(log: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -3,26 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import io
-import zipfile
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tonegap.functions.text import first_field, parse_decimal, parse_double
 from tonegap.functions.themes import econ_backfill, econ_live
 from tonegap.functions.timefmt import compact_day_to_date
-
-# Field positions in an archive line (0-based).
-RECORD_ID_FIELD = 0
-TIME_FIELD = 1
-THEMES_FIELD = 6
-TONE_FIELD = 15
-MIN_FIELDS = 16
-
+from tonegap.sources.archive_codec import ARCHIVE_LINE, archive_lines
 
 def _stamp(day: dt.date, hhmmss: str) -> int:
     return int(day.strftime("%Y%m%d") + hhmmss)
@@ -88,60 +76,6 @@ def economic_tones(articles: DataFrame) -> DataFrame:
     )
 
 
-ARCHIVE_LINE = T.StructType(
-    [
-        T.StructField("archive_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("record_id", T.StringType()),
-        T.StructField("article_time", T.LongType()),
-        T.StructField("themes", T.StringType()),
-        T.StructField("tone_text", T.StringType()),
-    ]
-)
-
-
-def _decode_member(content: bytes) -> str:
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = zf.namelist()
-        if not names:
-            return ""
-        raw = zf.read(names[0])
-    return raw.decode("utf-8", errors="ignore")
-
-
-def _parse_time(text: str):
-    text = text.strip()
-    return int(text) if text.isdigit() else None
-
-
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Zip members do not split, so each archive is decoded whole by one task;
-    # output is yielded per input batch to keep memory bounded.
-    for batch in batches:
-        out: dict[str, list] = {f.name: [] for f in ARCHIVE_LINE.fields}
-        for name, content in zip(batch["archive_name"], batch["content"]):
-            if content is None:
-                continue
-            try:
-                text = _decode_member(bytes(content))
-            except zipfile.BadZipFile:
-                continue
-            for line_no, line in enumerate(text.split("\n"), start=1):
-                fields = line.split("\t")
-                if len(fields) < MIN_FIELDS:
-                    continue
-                out["archive_name"].append(name)
-                out["line_no"].append(line_no)
-                out["record_id"].append(fields[RECORD_ID_FIELD])
-                out["article_time"].append(_parse_time(fields[TIME_FIELD]))
-                out["themes"].append(fields[THEMES_FIELD])
-                out["tone_text"].append(fields[TONE_FIELD])
-        frame = pd.DataFrame(out)
-        frame["line_no"] = frame["line_no"].astype("int32")
-        frame["article_time"] = frame["article_time"].astype("Int64")
-        yield frame
-
-
 def read_news_archives(archives: DataFrame) -> DataFrame:
     """Decode each landed zip archive into its article lines.
 
@@ -149,8 +83,7 @@ def read_news_archives(archives: DataFrame) -> DataFrame:
     fewer than 16 tab-separated fields are left out.  ``line_no`` is the 1-based
     position among all lines of the member.
     """
-    # One archive per Arrow batch keeps a task's memory at one archive's lines.
-    return archives.select("archive_name", "content").mapInPandas(_archive_lines, ARCHIVE_LINE)
+    return archives.select("archive_name", "content").mapInPandas(archive_lines, ARCHIVE_LINE)
 
 
 def usable_live_lines(lines: DataFrame) -> DataFrame:
