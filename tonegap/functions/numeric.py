@@ -31,8 +31,8 @@ def to_exact(col: Column) -> Column:
 
 
 def clamp(col: Column, low: float, high: float) -> Column:
-    """Limit a value to ``[low, high]``; null stays null."""
-    return F.least(F.greatest(col, F.lit(low)), F.lit(high))
+    """Limit a value to ``[low, high]``; null stays null (``greatest`` alone would skip it)."""
+    return F.when(col.isNotNull(), F.least(F.greatest(col, F.lit(low)), F.lit(high)))
 
 
 def exact_mean(total: Column, count: Column) -> Column:
@@ -49,7 +49,7 @@ def clamp_decimal(col: Column, low: int, high: int) -> Column:
     """Limit an exact decimal to ``[low, high]`` without leaving decimal arithmetic."""
     lo = F.lit(low).cast("decimal(38,24)")
     hi = F.lit(high).cast("decimal(38,24)")
-    return F.least(F.greatest(col, lo), hi)
+    return F.when(col.isNotNull(), F.least(F.greatest(col, lo), hi))
 
 
 def as_double(col: Column) -> Column:
