@@ -84,6 +84,6 @@ def stratified_split(
     )
 
 
-def test_quota(k: int, test_fraction: float = TEST_FRACTION) -> int:
+def holdout_quota(k: int, test_fraction: float = TEST_FRACTION) -> int:
     """Number of test rows for a class of ``k`` rows."""
     return math.ceil(Decimal(k) * Decimal(str(test_fraction)))

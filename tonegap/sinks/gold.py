@@ -30,7 +30,11 @@ def gold_schema() -> T.StructType:
 
 def write_gold(gold: DataFrame, path: str, partition_by_date: bool = True) -> None:
     """Write the gold rows as Snappy Parquet, replacing any earlier output at ``path``."""
-    writer = gold.select(*GOLD_COLUMNS).write.mode("overwrite").option("compression", "snappy")
+    rows = gold.select(*GOLD_COLUMNS)
+    if partition_by_date:
+        # A date holds one row per series, so clustering by date gives one file per folder.
+        rows = rows.repartition("date")
+    writer = rows.write.mode("overwrite").option("compression", "snappy")
     if partition_by_date:
         writer = writer.partitionBy("date")
     writer.parquet(path)
