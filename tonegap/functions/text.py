@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (blanks, tabs, newlines)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(col: Column) -> Column:
@@ -20,16 +23,24 @@ def is_decimal_text(col: Column) -> Column:
     return F.coalesce(col.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def parse_double(col: Column) -> Column:
-    """Stripped decimal text as a double; null for anything that is not a number."""
-    stripped = strip_ws(col)
-    return F.when(is_decimal_text(stripped), stripped.try_cast("double"))
+def parse_decimal(col: Column, dtype: str = "decimal(38,12)") -> Column:
+    """Stripped decimal text as an exact decimal; null for anything that is not a number.
 
+    A decimal cast accepts exactly the plain decimal numbers of
+    ``DECIMAL_PATTERN`` (words such as ``NaN``, ``inf`` or ``n/a`` fail), and
+    is much cheaper than a regular expression on a hot column.
+    """
+    return strip_ws(col).try_cast(dtype)
 
-def parse_decimal(col: Column, dtype: str = "decimal(38,12)") -> Column:
-    """Stripped decimal text as an exact decimal; null for anything that is not a number."""
+
+def parse_double(col: Column) -> Column:
+    """Stripped decimal text as a double; null for anything that is not a number.
+
+    The decimal cast decides what is a number (a double cast would also take
+    ``NaN`` or ``1.5d``); the double is then read from the text directly.
+    """
     stripped = strip_ws(col)
-    return F.when(is_decimal_text(stripped), stripped.try_cast(dtype))
+    return F.when(stripped.try_cast("decimal(38,6)").isNotNull(), stripped.try_cast("double"))
 
 
 def first_field(col: Column, sep: str = ",") -> Column:

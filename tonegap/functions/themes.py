@@ -24,8 +24,24 @@ def _any(conditions: list[Column]) -> Column:
 
 
 def econ_backfill(themes: Column, patterns: tuple[str, ...] = BACKFILL_THEME_PATTERNS) -> Column:
-    """True when ``themes`` matches any backfill LIKE pattern; false for null or empty."""
-    return F.coalesce(_any([themes.like(p) for p in patterns]), F.lit(False))
+    """True when ``themes`` matches any backfill LIKE pattern; false for null or empty.
+
+    Patterns of the form ``%WORD_%`` ("WORD followed by one more character")
+    are tested as "WORD occurs in the text without its last character", and
+    ``%WORD%`` as a plain substring test, so no regular expression runs on
+    the article table.
+    """
+    tests = []
+    for p in patterns:
+        core = p.strip("%")
+        if core.endswith("_") and "_" not in core[:-1] and "%" not in core:
+            word = core[:-1]
+            tests.append(themes.substr(F.lit(1), F.length(themes) - 1).contains(word))
+        elif "_" not in core and "%" not in core:
+            tests.append(themes.contains(core))
+        else:
+            tests.append(themes.like(p))
+    return F.coalesce(_any(tests), F.lit(False))
 
 
 def econ_live(themes: Column, words: tuple[str, ...] = LIVE_THEME_WORDS) -> Column:
