@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tonegap.operators import align, calendar, reports, scoring, sentiment
 from tonegap.sources import market, news
+from tonegap.sinks.tables import materialize
 from tonegap.sources.tables import read_table
 
 START_DAY = market.DEFAULT_START
@@ -103,11 +104,23 @@ def asof_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return align.asof_volatility(weekday_calendar(spark, tables_dir), read_volatility(spark, tables_dir))
 
 
-def daily_signals(
-    spark: SparkSession, tables_dir: str, start_day: dt.date = START_DAY, end_day: dt.date = END_DAY
+def shared_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sentiment written once to the shared folder, for jobs that read it more than once.
+
+    Calibration and the calendar lookup both need it; a written copy keeps the
+    article table (the only input that grows with data volume) to one scan.
+    """
+    return materialize(daily_sentiment(spark, tables_dir), "daily-sentiment")
+
+
+def signals_from(
+    spark: SparkSession,
+    tables_dir: str,
+    daily: DataFrame,
+    start_day: dt.date = START_DAY,
+    end_day: dt.date = END_DAY,
 ) -> DataFrame:
-    """Aligned sentiment, return and volatility per calendar day, with calibrated thresholds."""
-    daily = daily_sentiment(spark, tables_dir)
+    """Aligned signals built from a given daily sentiment table."""
     return align.daily_signals(
         weekday_calendar(spark, tables_dir, start_day, end_day),
         daily,
@@ -117,6 +130,13 @@ def daily_signals(
     )
 
 
+def daily_signals(
+    spark: SparkSession, tables_dir: str, start_day: dt.date = START_DAY, end_day: dt.date = END_DAY
+) -> DataFrame:
+    """Aligned sentiment, return and volatility per calendar day, with calibrated thresholds."""
+    return signals_from(spark, tables_dir, shared_daily_sentiment(spark, tables_dir), start_day, end_day)
+
+
 def divergence_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First matching divergence rule per day, with calibrated thresholds."""
     return scoring.divergence_pattern(daily_signals(spark, tables_dir))
@@ -149,9 +169,9 @@ def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill report per series and overall."""
-    return reports.backfill_summary(
-        anomaly_score(spark, tables_dir), low_confidence_days(spark, tables_dir)
-    )
+    daily = shared_daily_sentiment(spark, tables_dir)
+    scored = scoring.anomaly_score(signals_from(spark, tables_dir, daily))
+    return reports.backfill_summary(scored, sentiment.low_confidence_days(daily))
 
 
 def source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

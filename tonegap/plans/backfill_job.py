@@ -16,8 +16,8 @@ from tonegap.operators.explain import Generator
 from tonegap.plans import backfill, features
 from tonegap.session import new_work_dir
 from tonegap.sinks import bronze, events
-from tonegap.sinks.store import MetricsStore, backfill_rows, insert_rows, rows_from_state
-from tonegap.sinks.tables import materialize, path_exists
+from tonegap.sinks.store import MetricsStore, backfill_rows, rows_from_state
+from tonegap.sinks.tables import materialize
 from tonegap.sources.tables import read_table
 
 
@@ -87,8 +87,9 @@ def run_backfill(
     ``reports/``.  The store is seeded from the existing write log on the first
     run only; later runs read what earlier runs stored.
     """
-    scored = scored_days(spark, tables_dir)
-    signals = materialize(backfill.daily_signals(spark, tables_dir), "signals")
+    daily = backfill.shared_daily_sentiment(spark, tables_dir)
+    signals = materialize(backfill.signals_from(spark, tables_dir, daily), "signals")
+    scored = materialize(scoring.anomaly_score(signals), "scored-days")
 
     records = bronze.daily_records(signals, read_table(spark, tables_dir, "instruments"))
     bronze.write_bronze_daily(records, f"{lake_dir}/bronze")
@@ -105,7 +106,6 @@ def run_backfill(
     table.append(rows, 0)
     events.write_silver(rows, f"{lake_dir}/silver", 0)
 
-    daily = backfill.daily_sentiment(spark, tables_dir)
     low = sentiment.low_confidence_days(daily, min_articles)
     low.write.mode("overwrite").parquet(f"{lake_dir}/reports/low_confidence_days")
     reports.backfill_summary(scored, low).write.mode("overwrite").parquet(f"{lake_dir}/reports/backfill_summary")

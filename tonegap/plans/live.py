@@ -208,7 +208,7 @@ def live_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tonegap.plans import training
 
     work = new_work_dir(spark, "live")
-    gold = training._gold(spark, tables_dir)
+    gold = training.materialized_gold(spark, tables_dir)
     model = ml.train_crash_model(gold)
     ml.save_model(model, f"{work}/model")
     return run_live_tick(spark, tables_dir, work, ml.load_model(f"{work}/model"))

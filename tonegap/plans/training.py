@@ -20,7 +20,7 @@ from tonegap.sinks.tables import materialize
 LABEL = "did_crash"
 
 
-def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def materialized_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(features.gold_rows(spark, tables_dir), "gold-rows")
 
 
@@ -124,7 +124,7 @@ def _train_and_score(spark: SparkSession, split_rows: DataFrame, params: ml.Boos
 
 def train_crash_model(spark: SparkSession, tables_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """Fit the classifier on the stratified training rows, save it, and list feature importances."""
-    gold = splits.stratified_split(_gold(spark, tables_dir))
+    gold = splits.stratified_split(materialized_gold(spark, tables_dir))
     model_dir = new_work_dir(spark, "crash-model")
     model = ml.train_crash_model(gold.where(F.col("split") == "train"), params)
     ml.save_model(model, model_dir)
@@ -135,7 +135,7 @@ def train_crash_model(spark: SparkSession, tables_dir: str, params: ml.BoostingP
 
 def predict_crash(spark: SparkSession, tables_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """Crash probability of every stratified test row from a model trained, saved and reloaded."""
-    gold = materialize(splits.stratified_split(_gold(spark, tables_dir)), "gold-split")
+    gold = materialize(splits.stratified_split(materialized_gold(spark, tables_dir)), "gold-split")
     _, scored = _train_and_score(spark, gold, params, new_work_dir(spark, "crash-model"))
     return scored
 
@@ -166,7 +166,7 @@ def chronological_evaluation(
     spark: SparkSession, tables_dir: str, params: ml.BoostingParams = ml.BoostingParams()
 ) -> DataFrame:
     """Train on each series' earlier 80% and evaluate on its later 20%."""
-    gold = materialize(splits.chronological_split(_gold(spark, tables_dir)), "gold-chrono")
+    gold = materialize(splits.chronological_split(materialized_gold(spark, tables_dir)), "gold-chrono")
     _, scored = _train_and_score(spark, gold, params, new_work_dir(spark, "crash-model"))
     out = _test_metrics(scored)
     return out.select(

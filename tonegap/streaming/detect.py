@@ -81,5 +81,5 @@ def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tonegap.plans import training
 
     work = new_work_dir(spark, "stream-detect")
-    model = ml.train_crash_model(training._gold(spark, tables_dir))
+    model = ml.train_crash_model(training.materialized_gold(spark, tables_dir))
     return run_stream_detect(spark, tables_dir, work, model, glob="live_snapshots*.parquet")
