@@ -33,6 +33,7 @@ JOBS = {
     "explanation_prompts": backfill_job.explanation_prompts,
     "backfill_summary": backfill.backfill_summary,
     "source_quality": backfill.source_quality,
+    "divergence_streaks": backfill.divergence_streaks,
     "normalize_types": features.normalize_types,
     "read_daily_metrics": features.read_daily_metrics,
     "risk_flags": features.risk_flags,

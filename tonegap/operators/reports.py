@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,29 @@ def source_quality(signals: DataFrame) -> DataFrame:
         F.col("imputed_days").cast("bigint").alias("imputed_days"),
         "no_close_days",
     )
+
+
+def divergence_streaks(scored: DataFrame) -> DataFrame:
+    """Runs of consecutive anomalous weekdays per series.
+
+    Days are the scored calendar rows, so a run continues across a weekend but
+    breaks on any scored weekday that is not anomalous.  The run id is the
+    classic gaps-and-islands difference of two row numbers over one window
+    sort per series (bounded by the calendar).  One row per run: first and last
+    day, length, peak score, the risk at the peak and how many days were HIGH.
+    """
+    w = Window.partitionBy("series_id").orderBy("day")
+    flagged = scored.select("series_id", "day", "is_anomaly", "anomaly_score", "risk_level").withColumn(
+        "_pos", F.row_number().over(w)
+    )
+    runs = flagged.where(F.col("is_anomaly")).withColumn(
+        "_run", F.col("_pos") - F.row_number().over(Window.partitionBy("series_id").orderBy("day"))
+    )
+    return runs.groupBy("series_id", "_run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.max("anomaly_score").alias("peak_score"),
+        F.max_by("risk_level", F.struct("anomaly_score", "day")).alias("peak_risk"),
+        F.count_if(F.col("risk_level") == "HIGH").alias("high_days"),
+    ).drop("_run")

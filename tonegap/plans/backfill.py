@@ -177,3 +177,8 @@ def backfill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed and imputed day counts per series and signal source."""
     return reports.source_quality(daily_signals(spark, tables_dir))
+
+
+def divergence_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive anomalous weekdays per series, for alert de-duplication."""
+    return reports.divergence_streaks(anomaly_score(spark, tables_dir))

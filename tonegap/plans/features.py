@@ -127,8 +127,13 @@ def build_gold(spark: SparkSession, tables_dir: str, out_path: str, partition_by
 
 
 def gold_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature job with its output in a fresh folder of the shared work area."""
-    return build_gold(spark, tables_dir, new_work_dir(spark, "gold"))
+    """The feature job with its output in a fresh folder of the shared work area.
+
+    The trainer reads the whole table, so it is written without date folders
+    (a date holds only one row per series); ``write_gold`` gives the
+    date-partitioned layout.
+    """
+    return build_gold(spark, tables_dir, new_work_dir(spark, "gold"), partition_by_date=False)
 
 
 def write_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +144,8 @@ def write_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written gold table loaded back for training."""
-    return gold_training_set(spark, tables_dir)
+    """The date-partitioned gold table loaded back for training."""
+    return build_gold(spark, tables_dir, new_work_dir(spark, "gold"), partition_by_date=True)
 
 
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -686,6 +686,15 @@ SELECT series_id, day, """ + ", ".join(
 ) + " FROM hist"
 
 
+STATEMENTS["divergence_streaks"] = f"""WITH {SCORED},
+f AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY day) AS pos FROM scored),
+a AS (SELECT *, pos - row_number() OVER (PARTITION BY series_id ORDER BY day) AS run FROM f WHERE is_anomaly)
+SELECT series_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS days,
+       max(anomaly_score) AS peak_score, arg_max(risk_level, anomaly_score) AS peak_risk,
+       CAST(count(*) FILTER (WHERE risk_level = 'HIGH') AS BIGINT) AS high_days
+FROM a GROUP BY series_id, run"""
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement."""
     return dict(STATEMENTS)
