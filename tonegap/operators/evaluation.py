@@ -7,6 +7,9 @@ task sees all distinct scores.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,20 +94,19 @@ def roc_auc(scored: DataFrame, actual: str = "actual", score: str = "probability
 
     Scores are first reduced to one row per distinct value (combined
     map-side).  The count of negatives below each value is a prefix sum: within
-    a score bucket by a window, across buckets from a per-bucket total table
-    whose size is fixed by ``buckets``.  Null when either class is empty.
-    Scores are expected in ``[0, 1]``; others fall into the edge buckets.
+    a score bucket by a window, across buckets from a per-bucket total table.
+    Bucket edges are approximate quantiles of the distinct scores, so buckets
+    hold similar numbers of values however the scores are distributed; at most
+    ``buckets - 1`` edges come back to the driver, a size fixed by the
+    parameter.  Null when either class is empty.
     """
     s = F.col(score).cast("double")
     per_value = scored.where(F.col(score).isNotNull() & F.col(actual).isNotNull()).groupBy(s.alias("_s")).agg(
         F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) == 0).alias("_neg")
     )
-    bucket = F.least(F.greatest(F.floor(F.col("_s") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    per_value = per_value.withColumn("_b", bucket)
+    per_value = _with_quantile_bucket(per_value, "_s", "_b", buckets)
     below_in_bucket = F.coalesce(
-        F.sum("_neg").over(
-            Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        ),
+        F.sum("_neg").over(Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
     per_value = per_value.withColumn("_below_b", below_in_bucket)
@@ -132,6 +134,19 @@ def roc_auc(scored: DataFrame, actual: str = "actual", score: str = "probability
     )
 
 
+def _with_quantile_bucket(values: DataFrame, col: str, out: str, buckets: int) -> DataFrame:
+    """Add ``out``: the bucket of ``col`` between approximate quantile edges of its values.
+
+    Buckets are ordered like the values, so equal values share a bucket; the
+    lookup is a binary search (``Bucketizer``) on the JVM.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = values.agg(F.percentile_approx(col, probs, 10 * buckets).alias("q")).first()["q"] or []
+    edges = sorted({float(e) for e in edges if e is not None and math.isfinite(e)})
+    splits = [-math.inf, *edges, math.inf]
+    return Bucketizer(splits=splits, inputCol=col, outputCol=out).transform(values)
+
+
 def auc_grade(auc: Column) -> Column:
     return (
         F.when(auc > 0.9, F.lit("excellent"))
