@@ -5,7 +5,6 @@ import io
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tonegap.operators import live as lv
 from tonegap.operators.sentiment import snapshot_sentiment

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tonegap.sinks.store import MetricsStore, STORE_SCHEMA, backfill_rows, insert_rows, live_rows
+from tonegap.sinks.store import MetricsStore, STORE_SCHEMA, backfill_rows, live_rows
 from tonegap.sources.metrics import surviving_writes
 from tonegap.sources.tables import METRIC_WRITES
 

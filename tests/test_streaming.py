@@ -2,9 +2,8 @@
 
 import os
 
-from pyspark.sql import functions as F
 
-from compare import diff
+
 from tonegap.operators import live as lv
 from tonegap.sources.tables import read_table
 from tonegap.streaming.detect import detect, run_stream_detect

@@ -103,12 +103,12 @@ def serving_features(signals: DataFrame, keys: tuple[str, ...] = ("series_id", "
         "prev_day_market": r,
         "prev_day_vix": v,
     }
-    extra = [c for c in scored.columns if c not in GOLD_FEATURES and c not in keys]
-    out = scored.withColumns(cols).withColumnRenamed("is_anomaly", "is_anomaly")
+    carried = [c for c in ("risk_level", "divergence_type", "has_features") if c in scored.columns]
+    out = scored.withColumns(cols)
     return out.select(
         *keys,
         *[F.col(c).cast("int" if c in _INTS else "double").alias(c) for c in GOLD_FEATURES],
-        *[F.col(c) for c in extra if c in ("risk_level", "divergence_type", "has_features")],
+        *carried,
     )
 
 

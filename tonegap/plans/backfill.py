@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonegap.operators import align, calendar, reports, scoring, sentiment
 from tonegap.sources import market, news

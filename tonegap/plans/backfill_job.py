@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tonegap.operators import explain, reports, scoring, sentiment
 from tonegap.operators.explain import Generator
-from tonegap.plans import backfill, features
+from tonegap.plans import backfill, features, live
+from tonegap.functions.timefmt import utc_date
 from tonegap.session import new_work_dir
 from tonegap.sinks import bronze, events
 from tonegap.sinks.store import MetricsStore, backfill_rows, rows_from_state
@@ -119,8 +120,6 @@ def backfill_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_backfill_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event history from the backfill and live writers under one schema."""
-    from tonegap.plans import live
-
     b = write_backfill_events(spark, tables_dir).select(
         "event_id",
         "series_id",
@@ -141,7 +140,7 @@ def merge_backfill_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id",
         "series_id",
         F.col("tick_ts").alias("ts"),
-        F.date_from_unix_date(F.floor(F.unix_seconds("tick_ts") / 86400).cast("int")).alias("day"),
+        utc_date(F.col("tick_ts")).alias("day"),
         "sentiment",
         "market_return",
         "vix",

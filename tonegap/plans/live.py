@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +12,14 @@ from tonegap.operators import live as lv
 from tonegap.operators import model as ml
 from tonegap.operators import sentiment
 from tonegap.operators.features import GOLD_FEATURES
+from tonegap.functions.timefmt import utc_date
 from tonegap.session import new_work_dir
 from tonegap.sinks import bronze, events
 from tonegap.sinks.store import MetricsStore, live_rows, merge_state, rows_from_state
 from tonegap.sinks.tables import materialize
 from tonegap.sources import market, news
 from tonegap.sources.tables import read_table
-from tonegap.plans import features
+from tonegap.plans import features, training
 
 
 def read_price_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_state(state, live_rows(_scored_ticks(spark, tables_dir)))
 
 
-def _live_events(scored: DataFrame, generator=None) -> DataFrame:
+def live_events_of(scored: DataFrame, generator=None) -> DataFrame:
     anomalies = scored.where(F.col("anomaly_score") >= 50)
     explained = explain.explain_anomalies(
         anomalies, generator, keys=("series_id", "tick_ts"), explain_levels=("HIGH", "MEDIUM")
@@ -106,7 +108,7 @@ def write_live_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = lv.stand_in_probability(_serving(spark, tables_dir)).withColumnRenamed(
         "crash_probability", "ml_crash_probability"
     )
-    rows = materialize(_live_events(scored), "live-events")
+    rows = materialize(live_events_of(scored), "live-events")
     table = events.EventTable(spark, f"{work}/events", events.LIVE_EVENT)
     table.append(rows, 0)
     events.write_silver(rows, f"{work}/silver", 0, day_col="day")
@@ -143,8 +145,6 @@ def score_with_model(serving: DataFrame, model: PipelineModel | None) -> DataFra
     """Add ``crash_probability`` from ``model`` (null without a model)."""
     if model is None:
         return serving.withColumn("crash_probability", F.lit(None).cast("double"))
-    from pyspark.ml.functions import vector_to_array
-
     scored = model.transform(serving)
     return scored.withColumn("crash_probability", vector_to_array(F.col("probability")).getItem(1)).drop(
         "features_vec", "rawPrediction", "probability", "prediction"
@@ -170,7 +170,7 @@ def run_live_tick(
     if not store.is_seeded():
         store.seed(rows_from_state(features.store_state(spark, tables_dir)))
     store.upsert_live(live_rows(scored), batch_id)
-    ev = _live_events(scored.withColumnRenamed("crash_probability", "ml_crash_probability"), generator)
+    ev = live_events_of(scored.withColumnRenamed("crash_probability", "ml_crash_probability"), generator)
     ev = materialize(ev, "live-events")
     events.EventTable(spark, f"{lake_dir}/events", events.LIVE_EVENT).append(ev, batch_id)
     events.write_silver(ev, f"{lake_dir}/silver", batch_id, day_col="day")
@@ -194,7 +194,7 @@ def _as_snapshot(scored: DataFrame) -> DataFrame:
     return scored.select(
         "series_id",
         "tick_ts",
-        F.date_from_unix_date(F.floor(F.unix_seconds("tick_ts") / 86400).cast("int")).alias("tick_date"),
+        utc_date(F.col("tick_ts")).alias("tick_date"),
         F.struct(
             F.struct(F.col("sentiment").alias("sentiment")).alias("gdelt"),
             F.struct(F.col("market_return").alias("return"), F.col("close").alias("close")).alias("market"),
@@ -205,8 +205,6 @@ def _as_snapshot(scored: DataFrame) -> DataFrame:
 
 def live_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job for every tick, with a crash model trained from the stored history."""
-    from tonegap.plans import training
-
     work = new_work_dir(spark, "live")
     gold = training.materialized_gold(spark, tables_dir)
     model = ml.train_crash_model(gold)

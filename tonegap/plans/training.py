@@ -6,7 +6,7 @@ scoring read a small table instead of recomputing the feature plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonegap.operators import evaluation as ev
@@ -61,8 +61,6 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_label_distribution(rows: DataFrame) -> DataFrame:
     """Counts per ``(split, class)`` with ``all`` as a third split, and each class's share."""
-    from pyspark.sql import Window
-
     both = rows.select(F.explode(F.array(F.col("split"), F.lit("all"))).alias("split"), LABEL)
     counts = both.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("rows"))
     share = F.col("rows") / F.sum("rows").over(Window.partitionBy("split"))
