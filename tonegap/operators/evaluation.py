@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonegap.sinks.tables import materialize
+
 AUC_BUCKETS = 1024
 
 
@@ -104,7 +106,9 @@ def roc_auc(scored: DataFrame, actual: str = "actual", score: str = "probability
     per_value = scored.where(F.col(score).isNotNull() & F.col(actual).isNotNull()).groupBy(s.alias("_s")).agg(
         F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) == 0).alias("_neg")
     )
-    per_value = _with_quantile_bucket(per_value, "_s", "_b", buckets)
+    # One row per distinct score; written once so the quantile pass and the
+    # prefix sums do not both recompute the scoring plan.
+    per_value = _with_quantile_bucket(materialize(per_value, "auc-scores"), "_s", "_b", buckets)
     below_in_bucket = F.coalesce(
         F.sum("_neg").over(Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),

@@ -9,7 +9,7 @@ arithmetic instead of decimal rounding.  The tests compare both.
 
 from __future__ import annotations
 
-from tonegap.operators.explain import PROMPT_TEMPLATE
+from tonegap.operators.explain import MEDIUM_DEFAULT_TEXT, PROMPT_TEMPLATE
 
 START = "DATE '2023-01-02'"
 END = "DATE '2024-12-31'"
@@ -695,6 +695,45 @@ SELECT series_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS
 FROM a GROUP BY series_id, run"""
 
 
+_SPLIT = f"""{GOLD},
+cls AS (SELECT did_crash, count(*) AS k FROM gold_ok GROUP BY did_crash)"""
+
+STATEMENTS["class_weights"] = f"""WITH {_SPLIT},
+train AS (SELECT did_crash, k - CAST(ceil(k * 0.2) AS BIGINT) AS n FROM cls)
+SELECT CAST(coalesce(sum(n) FILTER (WHERE did_crash = 0), 0) AS BIGINT) AS train_negatives,
+       CAST(coalesce(sum(n) FILTER (WHERE did_crash = 1), 0) AS BIGINT) AS train_positives,
+       CAST(sum(n) FILTER (WHERE did_crash = 0) AS DOUBLE) / nullif(sum(n) FILTER (WHERE did_crash = 1), 0) AS pos_weight
+FROM train"""
+
+STATEMENTS["label_distribution"] = f"""WITH {_SPLIT},
+parts AS (
+  SELECT 'test' AS split, did_crash, CAST(ceil(k * 0.2) AS BIGINT) AS rows FROM cls
+  UNION ALL SELECT 'train', did_crash, k - CAST(ceil(k * 0.2) AS BIGINT) FROM cls
+  UNION ALL SELECT 'all', did_crash, k FROM cls
+)
+SELECT split, CAST(did_crash AS INTEGER) AS did_crash, rows, CAST(rows AS DOUBLE) / sum(rows) OVER (PARTITION BY split) AS share
+FROM parts WHERE rows > 0"""
+
+STATEMENTS["write_bronze_live"] = """WITH t AS (SELECT * FROM live_snapshots QUALIFY row_number() OVER (PARTITION BY series_id, tick_ts) = 1)
+SELECT series_id, tick_ts, tick_date, sources.gdelt.sentiment AS sentiment, sources.market.return AS market_return,
+       sources.market.close AS close, sources.vix.value AS vix FROM t"""
+
+STATEMENTS["write_bronze_daily"] = f"""WITH {SIGNALS}
+SELECT series_id, day, kind, value, source, timezone('UTC', CAST(day AS TIMESTAMPTZ) + INTERVAL 12 HOUR) AS fetched_at
+FROM signals, LATERAL (VALUES ('news', sentiment, 'news_articles'), ('market', market_return, 'price_bars'),
+                              ('vix', vix, 'vol_observations')) k(kind, value, source)"""
+
+STATEMENTS["explain_anomalies"] = f"""WITH {SCORED}
+SELECT series_id, day, risk_level,
+  CASE WHEN risk_level = 'HIGH' THEN 'generated' ELSE 'default' END AS kind,
+  CASE WHEN risk_level = 'HIGH'
+       THEN printf('News tone of %s against a market move of %s%% with volatility at %s points to %s.',
+                   printf('%.2f', {_r2("sentiment")}), printf('%.2f', {_r2("market_return")}),
+                   printf('%.1f', {_r2("vix", 1)}), replace(divergence_type, '_', ' '))
+       ELSE '{MEDIUM_DEFAULT_TEXT}' END AS explanation
+FROM scored WHERE is_anomaly"""
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement."""
     return dict(STATEMENTS)
