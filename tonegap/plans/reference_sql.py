@@ -340,7 +340,8 @@ def _prf(tp: str, fp: str, fn: str) -> tuple[str, str, str]:
 
 # --- live ticks -----------------------------------------------------------------------------------
 
-TICKS = """ticks AS (SELECT * FROM live_snapshots QUALIFY row_number() OVER (PARTITION BY series_id, tick_ts) = 1),
+TICKS = """ticks AS (SELECT * REPLACE (timezone('UTC', tick_ts) AS tick_ts) FROM live_snapshots
+          QUALIFY row_number() OVER (PARTITION BY series_id, tick_ts) = 1),
 sig AS (
   SELECT series_id, tick_ts, coalesce(sources.gdelt.sentiment, 0.0) AS s, coalesce(sources.market.return, 0.0) AS r,
          coalesce(sources.vix.value, 20.0) AS v,
@@ -574,14 +575,14 @@ FROM stand s JOIN split USING (series_id, date)
 WHERE pos > floor(n * 0.8)
 ORDER BY s.series_id, s.date LIMIT 10"""
 
-STATEMENTS["read_price_chart"] = """WITH p AS (SELECT * FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1)
+STATEMENTS["read_price_chart"] = """WITH p AS (SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1)
 SELECT series_id, fetched_at,
   coalesce(list_filter(payload.chart.result[1].indicators.quote[1].close, lambda x: x IS NOT NULL), []::DOUBLE[]) AS closes,
   CAST(len(coalesce(list_filter(payload.chart.result[1].indicators.quote[1].close, lambda x: x IS NOT NULL), []::DOUBLE[])) AS INTEGER) AS n_closes,
   payload.chart.error.code AS error_code
 FROM p"""
 
-STATEMENTS["latest_return"] = f"""WITH p AS (SELECT * FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1),
+STATEMENTS["latest_return"] = f"""WITH p AS (SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1),
 c AS (SELECT series_id, fetched_at,
         coalesce(list_filter(payload.chart.result[1].indicators.quote[1].close, lambda x: x IS NOT NULL), []::DOUBLE[]) AS cl
       FROM p),
@@ -594,7 +595,7 @@ SELECT series_id, fetched_at,
 FROM e"""
 
 STATEMENTS["latest_volatility"] = f"""WITH {VOL},
-t AS (SELECT DISTINCT series_id, tick_ts, CAST({_utc("tick_ts")} AS DATE) AS d FROM live_snapshots),
+t AS (SELECT DISTINCT series_id, {_utc("tick_ts")} AS tick_ts, CAST({_utc("tick_ts")} AS DATE) AS d FROM live_snapshots),
 a AS (SELECT t.series_id, t.tick_ts, CASE WHEN v.obs_date >= t.d - 7 THEN v.vix END AS x
       FROM t ASOF LEFT JOIN vol v ON t.series_id = v.series_id AND t.d >= v.obs_date)
 SELECT series_id, tick_ts, coalesce(x, 20.0) AS vix, x IS NULL AS vix_imputed FROM a"""
@@ -656,13 +657,13 @@ FROM new n WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.series_id = n.series_id
 STATEMENTS["upsert_daily_metrics"] = f"""WITH {STORE}, {TICKS},
 old AS ({_store_rows("store")}),
 lt AS (
-  SELECT series_id, CAST({_utc("tick_ts")} AS DATE) AS day, NULL::VARCHAR AS metric_id, {_utc("tick_ts")} AS ts,
+  SELECT series_id, CAST(tick_ts AS DATE) AS day, NULL::VARCHAR AS metric_id, tick_ts AS ts,
     CAST({_r2("s", 4)} AS DECIMAL(12,4)) AS sentiment, CAST({_r2("r", 4)} AS DECIMAL(12,4)) AS market_return,
     CAST({_r2("v", 2)} AS DECIMAL(8,2)) AS vix, score AS anomaly_score, score >= 50 AS is_anomaly,
     {_risk("score")} AS risk_level, dtype AS divergence_type, CAST({_r2("mag", 4)} AS DECIMAL(12,4)) AS divergence_magnitude,
     false AS backfilled
   FROM tsc
-  QUALIFY row_number() OVER (PARTITION BY series_id, CAST({_utc("tick_ts")} AS DATE) ORDER BY tick_ts DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY series_id, CAST(tick_ts AS DATE) ORDER BY tick_ts DESC) = 1
 )
 SELECT * FROM lt
 UNION ALL
@@ -714,7 +715,8 @@ parts AS (
 SELECT split, CAST(did_crash AS INTEGER) AS did_crash, rows, CAST(rows AS DOUBLE) / sum(rows) OVER (PARTITION BY split) AS share
 FROM parts WHERE rows > 0"""
 
-STATEMENTS["write_bronze_live"] = """WITH t AS (SELECT * FROM live_snapshots QUALIFY row_number() OVER (PARTITION BY series_id, tick_ts) = 1)
+STATEMENTS["write_bronze_live"] = """WITH t AS (SELECT * REPLACE (timezone('UTC', tick_ts) AS tick_ts) FROM live_snapshots
+           QUALIFY row_number() OVER (PARTITION BY series_id, tick_ts) = 1)
 SELECT series_id, tick_ts, tick_date, sources.gdelt.sentiment AS sentiment, sources.market.return AS market_return,
        sources.market.close AS close, sources.vix.value AS vix FROM t"""
 
