@@ -736,6 +736,47 @@ SELECT series_id, day, risk_level,
 FROM scored WHERE is_anomaly"""
 
 
+def _template(s: str, r: str, v: str, dtype: str) -> str:
+    return (
+        "printf('News tone of %s against a market move of %s%% with volatility at %s points to %s.', "
+        f"printf('%.2f', {_r2(s)}), printf('%.2f', {_r2(r)}), printf('%.1f', {_r2(v, 1)}), replace({dtype}, '_', ' '))"
+    )
+
+
+_BACKFILL_EVENTS = f"""{SCORED},
+bev AS (
+  SELECT 'evt_' || strftime(day, '%Y%m%d') || '_' || substr(md5(CAST(series_id AS VARCHAR) || '|' || CAST(day AS VARCHAR)), 1, 8)
+           AS event_id,
+         series_id, CAST(day AS TIMESTAMP) + INTERVAL 12 HOUR AS ts, day, sentiment, market_return, vix, anomaly_score,
+         risk_level, divergence_type, divergence_magnitude,
+         CASE WHEN risk_level = 'HIGH' THEN {_template("sentiment", "market_return", "vix", "divergence_type")}
+              ELSE '{MEDIUM_DEFAULT_TEXT}' END AS explanation
+  FROM scored WHERE is_anomaly
+)"""
+
+_LIVE_EVENTS = f"""{TICKS},
+lev AS (
+  SELECT 'evt_' || strftime(tick_ts, '%Y%m%d%H%M%S') || '_'
+           || substr(md5(CAST(series_id AS VARCHAR) || '|' || CAST(epoch_us(tick_ts) AS VARCHAR)), 1, 8) AS event_id,
+         series_id, s AS sentiment, r AS market_return, v AS vix, score AS anomaly_score, {_risk("score")} AS risk_level,
+         dtype AS divergence_type, mag AS divergence_magnitude,
+         {_template("s", "r", "v", "dtype")} AS explanation, tick_ts,
+         CASE WHEN has_features THEN score / 100.0 END AS ml_crash_probability
+  FROM tsc WHERE score >= 50
+)"""
+
+STATEMENTS["write_backfill_events"] = f"WITH {_BACKFILL_EVENTS} SELECT * FROM bev"
+
+STATEMENTS["write_live_events"] = f"WITH {_LIVE_EVENTS} SELECT * FROM lev"
+
+STATEMENTS["merge_backfill_and_live"] = f"""WITH {_BACKFILL_EVENTS}, {_LIVE_EVENTS}
+SELECT event_id, series_id, ts, day, sentiment, market_return, vix, anomaly_score, risk_level, divergence_type,
+       divergence_magnitude, NULL::DOUBLE AS ml_crash_probability, true AS backfilled FROM bev
+UNION ALL
+SELECT event_id, series_id, tick_ts, CAST(tick_ts AS DATE), sentiment, market_return, vix, anomaly_score, risk_level,
+       divergence_type, divergence_magnitude, ml_crash_probability, false FROM lev"""
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement."""
     return dict(STATEMENTS)
