@@ -68,7 +68,8 @@ def write_backfill_events(spark: SparkSession, tables_dir: str, generator: Gener
     work = new_work_dir(spark, "backfill-events")
     anomalies = backfill.anomaly_rows(spark, tables_dir)
     explained = materialize(explain.explain_anomalies(anomalies, generator), "explanations")
-    rows = _event_rows(explained, anomalies)
+    # Both sinks read the same rows; writing them once keeps the scoring plan to one run.
+    rows = materialize(_event_rows(explained, anomalies), "backfill-events")
     table = events.EventTable(spark, f"{work}/events", events.BACKFILL_EVENT)
     table.append(rows, 0)
     events.write_silver(rows, f"{work}/silver", 0)
@@ -102,7 +103,7 @@ def run_backfill(
 
     anomalies = scoring.anomaly_rows(scored)
     explained = materialize(explain.explain_anomalies(anomalies, generator), "explanations")
-    rows = _event_rows(explained, anomalies)
+    rows = materialize(_event_rows(explained, anomalies), "backfill-events")
     table = events.EventTable(spark, f"{lake_dir}/events", events.BACKFILL_EVENT)
     table.append(rows, 0)
     events.write_silver(rows, f"{lake_dir}/silver", 0)
