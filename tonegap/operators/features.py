@@ -197,7 +197,11 @@ def gold_training_set(metrics: DataFrame) -> DataFrame:
 
 def dataset_summary(metrics: DataFrame) -> DataFrame:
     """Rows in, out and dropped by the gold job with class totals, in one aggregation."""
-    frame = gold_frame(metrics)
+    return summary_of_frame(gold_frame(metrics))
+
+
+def summary_of_frame(frame: DataFrame) -> DataFrame:
+    """``dataset_summary`` of an already built gold frame (all rows, before dropping incomplete ones)."""
     kept = complete_rows(frame)
     return frame.agg(
         F.count(F.lit(1)).alias("input_rows"),

@@ -13,6 +13,7 @@ from tonegap.functions import flags as fl
 from tonegap.operators import features as feat
 from tonegap.session import new_work_dir
 from tonegap.sinks import gold as gold_sink
+from tonegap.sinks.tables import materialize
 from tonegap.sources import metrics
 from tonegap.sources.tables import read_table
 
@@ -121,9 +122,20 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, tables_dir: str, out_path: str, partition_by_date: bool = True) -> DataFrame:
-    """Run the feature job: write the gold table to ``out_path`` (replacing it) and return the read-back."""
-    gold_sink.write_gold(gold_rows(spark, tables_dir), out_path, partition_by_date)
-    return gold_sink.read_gold(spark, out_path)
+    """Run the feature job: write the gold table to ``out_path`` (replacing it) and return the read-back.
+
+    The run report (rows in, out and dropped, feature count, class totals and
+    class balance) goes to ``<out_path>_report``.
+    """
+    # Every stored day with its features, written once: the gold rows and the report both read it.
+    frame = materialize(feat.gold_frame(store_state(spark, tables_dir)), "gold-frame")
+    gold_sink.write_gold(frame.where(feat.complete_rows(frame)), out_path, partition_by_date)
+    gold = gold_sink.read_gold(spark, out_path)
+    report = f"{out_path}_report"
+    feat.summary_of_frame(frame).write.mode("overwrite").parquet(f"{report}/summary")
+    balance = gold.groupBy("did_crash").agg(F.count(F.lit(1)).alias("rows"))
+    balance.write.mode("overwrite").parquet(f"{report}/class_balance")
+    return gold
 
 
 def gold_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,10 +149,8 @@ def gold_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold rows written date-partitioned, twice, and read back (a rewrite replaces)."""
-    path = new_work_dir(spark, "gold")
-    build_gold(spark, tables_dir, path)
-    return build_gold(spark, tables_dir, path)
+    """Gold rows written date-partitioned (replacing any earlier output) and read back."""
+    return build_gold(spark, tables_dir, new_work_dir(spark, "gold"), partition_by_date=True)
 
 
 def read_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
