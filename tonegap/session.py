@@ -29,8 +29,6 @@ def build_session(master: str | None = None, app_name: str = "tonegap", **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
-        # News archives travel as whole zip files into Arrow batches; keep batches small.
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     }
     defaults.update(conf)
     for key, value in defaults.items():
