@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import diff, duck
-from tonegap.plans import backfill, csv_features, features, live, reference_sql, training
+from tonegap.plans import backfill, csv_features, features, live, sql_restatements, training
 from tonegap.plans import backfill_job
 
 JOBS = {
@@ -78,12 +78,12 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql.statements()) <= set(JOBS)
+    assert set(sql_restatements.statements()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql.statements()))
+@pytest.mark.parametrize("name", sorted(sql_restatements.statements()))
 def test_job_matches_sql(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
-    problems = diff(JOBS[name](spark, tables), duck(tables), reference_sql.statements()[name], ordered=name == "ordered_series")
+    problems = diff(JOBS[name](spark, tables), duck(tables), sql_restatements.statements()[name], ordered=name == "ordered_series")
     assert not problems, "\n".join(problems)

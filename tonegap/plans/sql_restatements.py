@@ -1,4 +1,6 @@
-"""SQL restatements of the deterministic jobs, for DuckDB over the input tables.
+"""DuckDB statements that restate the deterministic jobs over the input tables.
+
+Each ``<JOB>_SQL`` constant computes what the job of that name returns.
 
 Each statement reads tables registered as views under their names
 (``news_articles``, ``price_bars``, ...) and states what the matching job
@@ -356,82 +358,80 @@ tsc AS (
   FROM sig
 )"""
 
-STATEMENTS: dict[str, str] = {}
-
-STATEMENTS["scan_news_range"] = f"""WITH {ARTICLES}
+SCAN_NEWS_RANGE_SQL = f"""WITH {ARTICLES}
 SELECT record_id, gkg_date, {DAY_OF_GKG} AS day, series_id, themes, v2tone FROM arts
 WHERE gkg_date BETWEEN 20230102000000 AND 20241231235959"""
 
-STATEMENTS["filter_economic_themes"] = f"""WITH {ARTICLES}
+FILTER_ECONOMIC_THEMES_SQL = f"""WITH {ARTICLES}
 SELECT record_id, series_id, {_econ_backfill("themes")} AS econ_backfill, {_econ_live("themes")} AS econ_live
 FROM arts"""
 
-STATEMENTS["extract_tone"] = f"""WITH {ARTICLES}
+EXTRACT_TONE_SQL = f"""WITH {ARTICLES}
 SELECT record_id, {_num("split_part(v2tone, ',', 1)")} AS tone FROM arts"""
 
-STATEMENTS["daily_sentiment"] = f"WITH {DAILY} SELECT * FROM daily"
+DAILY_SENTIMENT_SQL = f"WITH {DAILY} SELECT * FROM daily"
 
-STATEMENTS["low_confidence_days"] = f"WITH {DAILY}, {LOW_CONFIDENCE} SELECT * FROM low"
+LOW_CONFIDENCE_DAYS_SQL = f"WITH {DAILY}, {LOW_CONFIDENCE} SELECT * FROM low"
 
-STATEMENTS["sentiment_distribution"] = f"WITH {DISTRIBUTION} SELECT * FROM dist"
+SENTIMENT_DISTRIBUTION_SQL = f"WITH {DISTRIBUTION} SELECT * FROM dist"
 
-STATEMENTS["calibrate_thresholds"] = f"WITH {THRESHOLDS} SELECT * FROM thr"
+CALIBRATE_THRESHOLDS_SQL = f"WITH {THRESHOLDS} SELECT * FROM thr"
 
-STATEMENTS["weekday_calendar"] = f"WITH {CALENDAR} SELECT * FROM cal"
+WEEKDAY_CALENDAR_SQL = f"WITH {CALENDAR} SELECT * FROM cal"
 
-STATEMENTS["read_price_bars"] = f"WITH {BARS} SELECT * FROM bars"
+READ_PRICE_BARS_SQL = f"WITH {BARS} SELECT * FROM bars"
 
-STATEMENTS["read_volatility"] = f"WITH {VOL} SELECT * FROM vol"
+READ_VOLATILITY_SQL = f"WITH {VOL} SELECT * FROM vol"
 
-STATEMENTS["lookup_sentiment"] = f"""WITH {DAILY}, {CALENDAR}
+LOOKUP_SENTIMENT_SQL = f"""WITH {DAILY}, {CALENDAR}
 SELECT c.series_id, c.day, coalesce(d.sentiment, 0.0) AS sentiment, d.sentiment IS NULL AS sentiment_imputed,
        CAST(coalesce(d.article_count, 0) AS BIGINT) AS article_count
 FROM cal c LEFT JOIN daily d USING (series_id, day)"""
 
-STATEMENTS["asof_close"] = f"WITH {CALENDAR}, {BARS}, {ASOF_CLOSE} SELECT * FROM close_at"
+ASOF_CLOSE_SQL = f"WITH {CALENDAR}, {BARS}, {ASOF_CLOSE} SELECT * FROM close_at"
 
-STATEMENTS["daily_return"] = f"""WITH {CALENDAR}, {BARS}, {RETURNS}
+DAILY_RETURN_SQL = f"""WITH {CALENDAR}, {BARS}, {RETURNS}
 SELECT series_id, day, market_return, return_imputed FROM ret"""
 
-STATEMENTS["asof_volatility"] = f"""WITH {CALENDAR}, {VOL}, {VIX_AT}
+ASOF_VOLATILITY_SQL = f"""WITH {CALENDAR}, {VOL}, {VIX_AT}
 SELECT series_id, day, coalesce(v, 20.0) AS vix, v IS NULL AS vix_imputed FROM vix_at"""
 
-STATEMENTS["daily_signals"] = f"WITH {SIGNALS} SELECT * FROM signals"
+DAILY_SIGNALS_SQL = f"WITH {SIGNALS} SELECT * FROM signals"
 
-STATEMENTS["divergence_pattern"] = f"""WITH {SIGNALS}
+DIVERGENCE_PATTERN_SQL = f"""WITH {SIGNALS}
 SELECT series_id, day,
   {_pattern("sentiment", "market_return", "vix", "sentiment_high", "sentiment_low", True)} AS pattern_points,
   {_pattern("sentiment", "market_return", "vix", "sentiment_high", "sentiment_low", False)} AS pattern_type
 FROM signals"""
 
-STATEMENTS["volatility_points"] = f"""WITH {SIGNALS}
+VOLATILITY_POINTS_SQL = f"""WITH {SIGNALS}
 SELECT series_id, day, {_vix_points("vix")} AS vix_points,
   {_type_after(_pattern("sentiment", "market_return", "vix", "sentiment_high", "sentiment_low", False), "vix")}
     AS type_after_vix
 FROM signals"""
 
-STATEMENTS["divergence_magnitude"] = f"""WITH {SIGNALS}
+DIVERGENCE_MAGNITUDE_SQL = f"""WITH {SIGNALS}
 SELECT series_id, day, {_r2("abs(sentiment - market_return)")} AS divergence_magnitude,
   abs(sentiment - market_return) AS divergence_magnitude_raw,
   CASE WHEN abs(sentiment - market_return) > 2.5 THEN 20 ELSE 0 END AS magnitude_points
 FROM signals"""
 
-STATEMENTS["anomaly_score"] = f"WITH {SCORED} SELECT * FROM scored"
+ANOMALY_SCORE_SQL = f"WITH {SCORED} SELECT * FROM scored"
 
-STATEMENTS["anomaly_rows"] = f"""WITH {SCORED}
+ANOMALY_ROWS_SQL = f"""WITH {SCORED}
 SELECT series_id, day, sentiment, market_return, vix, anomaly_score, risk_level, divergence_type,
        divergence_magnitude FROM scored WHERE is_anomaly"""
 
-STATEMENTS["ordered_series"] = f"""WITH {SCORED}
+ORDERED_SERIES_SQL = f"""WITH {SCORED}
 SELECT series_id, day, anomaly_score, risk_level, divergence_type FROM scored ORDER BY series_id, day"""
 
-STATEMENTS["explanation_prompts"] = f"""WITH {SCORED}
+EXPLANATION_PROMPTS_SQL = f"""WITH {SCORED}
 SELECT series_id, day, st AS sentiment_text, rt AS return_text, vt AS vix_text,
        printf('{PROMPT_TEMPLATE}', st, rt, vt, divergence_type) AS prompt
 FROM (SELECT *, printf('%.2f', {_r2("sentiment")}) AS st, printf('%.2f', {_r2("market_return")}) AS rt,
              printf('%.1f', {_r2("vix", 1)}) AS vt FROM scored WHERE is_anomaly)"""
 
-STATEMENTS["backfill_summary"] = f"""WITH {SCORED}, {LOW_CONFIDENCE},
+BACKFILL_SUMMARY_SQL = f"""WITH {SCORED}, {LOW_CONFIDENCE},
 per AS (
   SELECT s.series_id, CAST(count(*) AS BIGINT) AS days, CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) AS anomaly_days,
          CAST(count(*) FILTER (WHERE risk_level = 'HIGH') AS BIGINT) AS high_days,
@@ -451,7 +451,7 @@ SELECT CAST(series_id AS BIGINT) AS series_id, CAST(days AS BIGINT) AS days, CAS
        CAST(low_confidence_days AS BIGINT) AS low_confidence_days
 FROM both_levels"""
 
-STATEMENTS["source_quality"] = f"""WITH {SIGNALS},
+SOURCE_QUALITY_SQL = f"""WITH {SIGNALS},
 per AS (
   SELECT series_id, count(*) AS n, count(*) FILTER (WHERE sentiment_imputed) AS news,
          count(*) FILTER (WHERE return_imputed) AS market, count(*) FILTER (WHERE vix_imputed) AS vix,
@@ -462,7 +462,7 @@ SELECT series_id, src AS source, CAST(n - imp AS BIGINT) AS observed_days, CAST(
        CAST(no_close_days AS BIGINT) AS no_close_days
 FROM per, LATERAL (VALUES ('news', news), ('market', market), ('vix', vix)) t(src, imp)"""
 
-STATEMENTS["normalize_types"] = f"""SELECT write_id, series_id, CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) AS day,
+NORMALIZE_TYPES_SQL = f"""SELECT write_id, series_id, CAST(try_strptime(trim(date), '%Y-%m-%d') AS DATE) AS day,
   {_utc("TRY_CAST(trim(timestamp) AS TIMESTAMPTZ)")} AS ts, writer,
   {_num("sentiment")} AS sentiment, {_num("market_return")} AS market_return, {_num("vix")} AS vix,
   CAST({_num("anomaly_score", "DECIMAL(38,6)")} AS INTEGER) AS anomaly_score,
@@ -470,15 +470,15 @@ STATEMENTS["normalize_types"] = f"""SELECT write_id, series_id, CAST(try_strptim
   {_num("divergence_magnitude")} AS divergence_magnitude
 FROM metric_writes"""
 
-STATEMENTS["read_daily_metrics"] = f"""WITH {STORE}
+READ_DAILY_METRICS_SQL = f"""WITH {STORE}
 SELECT series_id, day, sentiment, market_return, vix, anomaly_score, is_anomaly, risk_level, divergence_type,
        divergence_magnitude, writer, metric_id, write_id FROM store"""
 
-STATEMENTS["risk_flags"] = f"""WITH {STORE}
+RISK_FLAGS_SQL = f"""WITH {STORE}
 SELECT series_id, day, {_flag("risk_level = 'HIGH'")} AS is_high_risk, {_flag("risk_level = 'MEDIUM'")} AS is_medium_risk,
        {_flag("risk_level = 'LOW'")} AS is_low_risk FROM store"""
 
-STATEMENTS["divergence_flags"] = f"""WITH {STORE}
+DIVERGENCE_FLAGS_SQL = f"""WITH {STORE}
 SELECT series_id, day,
   {_flag("divergence_type = 'positive_news_negative_market'")} AS div_positive_news_negative_market,
   {_flag("divergence_type = 'negative_news_positive_market'")} AS div_negative_news_positive_market,
@@ -486,39 +486,39 @@ SELECT series_id, day,
   {_flag("contains(divergence_type, 'vix')")} AS div_high_vix
 FROM store"""
 
-STATEMENTS["volatility_bands"] = f"""WITH {STORE}
+VOLATILITY_BANDS_SQL = f"""WITH {STORE}
 SELECT series_id, day, {_flag("vix > 35")} AS vix_panic, {_flag("vix > 25 AND vix <= 35")} AS vix_high,
        {_flag("vix > 20 AND vix <= 25")} AS vix_elevated, {_flag("vix <= 20")} AS vix_normal FROM store"""
 
-STATEMENTS["interaction_terms"] = f"""WITH {STORE}
+INTERACTION_TERMS_SQL = f"""WITH {STORE}
 SELECT series_id, day, sentiment * market_return AS sentiment_x_market, vix * divergence_magnitude AS vix_x_divergence,
        sentiment * vix AS sentiment_x_vix FROM store"""
 
-STATEMENTS["rolling_means"] = f"""WITH {GOLD}
+ROLLING_MEANS_SQL = f"""WITH {GOLD}
 SELECT series_id, day, sentiment_3day_avg, vix_3day_avg, market_return_3day_avg, sentiment_7day_avg, vix_7day_avg,
        market_return_7day_avg FROM feat"""
 
-STATEMENTS["lag_features"] = f"""WITH {GOLD}
+LAG_FEATURES_SQL = f"""WITH {GOLD}
 SELECT series_id, day, prev_day_sentiment, prev_day_market, prev_day_vix FROM feat"""
 
-STATEMENTS["future_returns"] = f"""WITH {STORE}
+FUTURE_RETURNS_SQL = f"""WITH {STORE}
 SELECT series_id, day, """ + ", ".join(
     f"lead(market_return, {i}) OVER (PARTITION BY series_id ORDER BY day) AS future_return_day{i}" for i in range(1, 8)
 ) + " FROM store"
 
-STATEMENTS["forward_drop"] = f"WITH {GOLD} SELECT series_id, day, max_future_drop FROM feat"
+FORWARD_DROP_SQL = f"WITH {GOLD} SELECT series_id, day, max_future_drop FROM feat"
 
-STATEMENTS["crash_labels"] = f"WITH {GOLD} SELECT series_id, day, did_crash, crash_severity FROM labelled"
+CRASH_LABELS_SQL = f"WITH {GOLD} SELECT series_id, day, did_crash, crash_severity FROM labelled"
 
-STATEMENTS["same_day_label"] = f"WITH {STORE} SELECT series_id, day, market_return < -2 AS did_crash FROM store"
+SAME_DAY_LABEL_SQL = f"WITH {STORE} SELECT series_id, day, market_return < -2 AS did_crash FROM store"
 
-STATEMENTS["gold_training_set"] = f"WITH {GOLD} SELECT * FROM gold_ok"
+GOLD_TRAINING_SET_SQL = f"WITH {GOLD} SELECT * FROM gold_ok"
 
-STATEMENTS["write_gold"] = STATEMENTS["gold_training_set"]
+WRITE_GOLD_SQL = GOLD_TRAINING_SET_SQL
 
-STATEMENTS["read_training_set"] = STATEMENTS["gold_training_set"]
+READ_TRAINING_SET_SQL = GOLD_TRAINING_SET_SQL
 
-STATEMENTS["dataset_summary"] = f"""WITH {GOLD}
+DATASET_SUMMARY_SQL = f"""WITH {GOLD}
 SELECT CAST((SELECT count(*) FROM store) AS BIGINT) AS input_rows, CAST(count(*) AS BIGINT) AS output_rows,
        CAST((SELECT count(*) FROM store) - count(*) AS BIGINT) AS dropped_rows, 29 AS feature_count,
        CAST(count(*) FILTER (WHERE did_crash = 1) AS BIGINT) AS crash_rows,
@@ -527,22 +527,22 @@ SELECT CAST((SELECT count(*) FROM store) AS BIGINT) AS input_rows, CAST(count(*)
        CAST(count(*) FILTER (WHERE is_medium_risk = 1) AS BIGINT) AS medium_risk_rows
 FROM gold_ok"""
 
-STATEMENTS["chronological_split"] = f"""WITH {GOLD}
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH {GOLD}
 SELECT series_id, date,
   CASE WHEN row_number() OVER (PARTITION BY series_id ORDER BY date)
             <= floor(count(*) OVER (PARTITION BY series_id) * 0.8) THEN 'train' ELSE 'test' END AS split
 FROM gold_ok"""
 
-STATEMENTS["confusion_matrix"] = f"WITH {GOLD}, {STAND_IN} SELECT * FROM cm"
+CONFUSION_MATRIX_SQL = f"WITH {GOLD}, {STAND_IN} SELECT * FROM cm"
 
 _P1, _R1, _F1 = _prf("tp", "fp", "fn")
 _P0, _R0, _F0 = _prf("tn", "fn", "fp")
 
-STATEMENTS["binary_metrics"] = f"""WITH {GOLD}, {STAND_IN}
+BINARY_METRICS_SQL = f"""WITH {GOLD}, {STAND_IN}
 SELECT CAST(tp + tn AS DOUBLE) / (tn + fp + fn + tp) AS accuracy, {_P1} AS precision, {_R1} AS recall, {_F1} AS f1
 FROM cm"""
 
-STATEMENTS["classification_report"] = f"""WITH {GOLD}, {STAND_IN},
+CLASSIFICATION_REPORT_SQL = f"""WITH {GOLD}, {STAND_IN},
 m AS (SELECT *, {_P0} AS p0, {_R0} AS r0, {_F0} AS f0, {_P1} AS p1, {_R1} AS r1, {_F1} AS f1_,
              tn + fp AS s0, fn + tp AS s1 FROM cm)
 SELECT 'Normal' AS label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM m
@@ -552,7 +552,7 @@ UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(CAST(s0 +
   coalesce((r0 * s0 + r1 * s1) / nullif(CAST(s0 + s1 AS DOUBLE), 0), 0.0),
   coalesce((f0 * s0 + f1_ * s1) / nullif(CAST(s0 + s1 AS DOUBLE), 0), 0.0), CAST(s0 + s1 AS BIGINT) FROM m"""
 
-STATEMENTS["roc_auc"] = f"""WITH {GOLD}, {STAND_IN},
+ROC_AUC_SQL = f"""WITH {GOLD}, {STAND_IN},
 pv AS (SELECT p, count(*) FILTER (WHERE actual = 1) AS pos, count(*) FILTER (WHERE actual = 0) AS neg
        FROM stand GROUP BY p),
 cum AS (SELECT *, coalesce(sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
@@ -565,7 +565,7 @@ SELECT CASE WHEN positives * negatives > 0 THEN CAST(num AS DOUBLE) / (2.0 * pos
   CAST(coalesce(positives, 0) AS BIGINT) AS positives, CAST(coalesce(negatives, 0) AS BIGINT) AS negatives
 FROM agg"""
 
-STATEMENTS["sample_predictions"] = f"""WITH {GOLD}, {STAND_IN},
+SAMPLE_PREDICTIONS_SQL = f"""WITH {GOLD}, {STAND_IN},
 split AS (
   SELECT series_id, date, row_number() OVER (PARTITION BY series_id ORDER BY date) AS pos,
          count(*) OVER (PARTITION BY series_id) AS n FROM gold_ok
@@ -575,14 +575,14 @@ FROM stand s JOIN split USING (series_id, date)
 WHERE pos > floor(n * 0.8)
 ORDER BY s.series_id, s.date LIMIT 10"""
 
-STATEMENTS["read_price_chart"] = """WITH p AS (SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1)
+READ_PRICE_CHART_SQL = """WITH p AS (SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1)
 SELECT series_id, fetched_at,
   coalesce(list_filter(payload.chart.result[1].indicators.quote[1].close, lambda x: x IS NOT NULL), []::DOUBLE[]) AS closes,
   CAST(len(coalesce(list_filter(payload.chart.result[1].indicators.quote[1].close, lambda x: x IS NOT NULL), []::DOUBLE[])) AS INTEGER) AS n_closes,
   payload.chart.error.code AS error_code
 FROM p"""
 
-STATEMENTS["latest_return"] = f"""WITH p AS (SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1),
+LATEST_RETURN_SQL = f"""WITH p AS (SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM chart_payloads QUALIFY row_number() OVER (PARTITION BY series_id, fetched_at) = 1),
 c AS (SELECT series_id, fetched_at,
         coalesce(list_filter(payload.chart.result[1].indicators.quote[1].close, lambda x: x IS NOT NULL), []::DOUBLE[]) AS cl
       FROM p),
@@ -594,13 +594,13 @@ SELECT series_id, fetched_at,
   coalesce(c0 IS NOT NULL AND c0 <> 0, false) AS return_available
 FROM e"""
 
-STATEMENTS["latest_volatility"] = f"""WITH {VOL},
+LATEST_VOLATILITY_SQL = f"""WITH {VOL},
 t AS (SELECT DISTINCT series_id, {_utc("tick_ts")} AS tick_ts, CAST({_utc("tick_ts")} AS DATE) AS d FROM live_snapshots),
 a AS (SELECT t.series_id, t.tick_ts, CASE WHEN v.obs_date >= t.d - 7 THEN v.vix END AS x
       FROM t ASOF LEFT JOIN vol v ON t.series_id = v.series_id AND t.d >= v.obs_date)
 SELECT series_id, tick_ts, coalesce(x, 20.0) AS vix, x IS NULL AS vix_imputed FROM a"""
 
-STATEMENTS["serving_features"] = f"""WITH {TICKS}
+SERVING_FEATURES_SQL = f"""WITH {TICKS}
 SELECT series_id, tick_ts, s AS sentiment, r AS market_return, v AS vix, mag AS divergence_magnitude,
   score AS anomaly_score, {_flag("score >= 50")} AS is_anomaly, {_flag("score >= 70")} AS is_high_risk,
   {_flag("score >= 50 AND score < 70")} AS is_medium_risk, {_flag("score < 50")} AS is_low_risk,
@@ -612,14 +612,14 @@ SELECT series_id, tick_ts, s AS sentiment, r AS market_return, v AS vix, mag AS
   s * v AS sentiment_x_vix, s AS prev_day_sentiment, r AS prev_day_market, v AS prev_day_vix
 FROM tsc"""
 
-STATEMENTS["prediction_confidence"] = f"""WITH {TICKS},
+PREDICTION_CONFIDENCE_SQL = f"""WITH {TICKS},
 p AS (SELECT series_id, tick_ts, CASE WHEN has_features THEN score / 100.0 END AS crash_probability FROM tsc)
 SELECT series_id, tick_ts, crash_probability, coalesce(crash_probability > 0.5, false) AS crash_predicted,
   CASE WHEN crash_probability IS NULL THEN 'unavailable'
        WHEN crash_probability > 0.7 OR crash_probability < 0.3 THEN 'high' ELSE 'medium' END AS confidence
 FROM p"""
 
-STATEMENTS["tick_status"] = f"""WITH {TICKS}
+TICK_STATUS_SQL = f"""WITH {TICKS}
 SELECT series_id, tick_ts, CASE WHEN score >= 50 THEN 'anomaly' ELSE 'normal' END AS status, s AS sentiment,
   r AS market_return, v AS vix, CASE WHEN has_features THEN score / 100.0 END AS ml_crash_prob,
   'gdelt_csv' AS data_source
@@ -636,7 +636,7 @@ def _store_rows(src: str) -> str:
   FROM {src}"""
 
 
-STATEMENTS["insert_daily_metrics"] = f"""WITH {SCORED}, {STORE},
+INSERT_DAILY_METRICS_SQL = f"""WITH {SCORED}, {STORE},
 old AS ({_store_rows("store")}),
 new AS (
   SELECT series_id, day, 'daily_' || strftime(day, '%Y%m%d') AS metric_id,
@@ -654,7 +654,7 @@ SELECT n.series_id, n.day, n.metric_id, CAST(day AS TIMESTAMP) + INTERVAL 12 HOU
        n.anomaly_score, n.is_anomaly, n.risk_level, n.divergence_type, n.divergence_magnitude, n.backfilled
 FROM new n WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.series_id = n.series_id AND o.day = n.day AND o.metric_id IS NOT NULL)"""
 
-STATEMENTS["upsert_daily_metrics"] = f"""WITH {STORE}, {TICKS},
+UPSERT_DAILY_METRICS_SQL = f"""WITH {STORE}, {TICKS},
 old AS ({_store_rows("store")}),
 lt AS (
   SELECT series_id, CAST(tick_ts AS DATE) AS day, NULL::VARCHAR AS metric_id, tick_ts AS ts,
@@ -677,9 +677,9 @@ hist AS (
   FROM store s ASOF LEFT JOIN bars b ON s.series_id = b.series_id AND s.day >= b.bar_date
 )"""
 
-STATEMENTS["read_history_csv"] = f"WITH {_HIST} SELECT * FROM hist"
+READ_HISTORY_CSV_SQL = f"WITH {_HIST} SELECT * FROM hist"
 
-STATEMENTS["lag_features_filled"] = f"""WITH {_HIST}
+LAG_FEATURES_FILLED_SQL = f"""WITH {_HIST}
 SELECT series_id, day, """ + ", ".join(
     f"coalesce(lag({c}) OVER (PARTITION BY series_id ORDER BY day), first({c}) OVER (PARTITION BY series_id ORDER BY day"
     f" ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS prev_{n}"
@@ -687,7 +687,7 @@ SELECT series_id, day, """ + ", ".join(
 ) + " FROM hist"
 
 
-STATEMENTS["divergence_streaks"] = f"""WITH {SCORED},
+DIVERGENCE_STREAKS_SQL = f"""WITH {SCORED},
 f AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY day) AS pos FROM scored),
 a AS (SELECT *, pos - row_number() OVER (PARTITION BY series_id ORDER BY day) AS run FROM f WHERE is_anomaly)
 SELECT series_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS days,
@@ -699,14 +699,14 @@ FROM a GROUP BY series_id, run"""
 _SPLIT = f"""{GOLD},
 cls AS (SELECT did_crash, count(*) AS k FROM gold_ok GROUP BY did_crash)"""
 
-STATEMENTS["class_weights"] = f"""WITH {_SPLIT},
+CLASS_WEIGHTS_SQL = f"""WITH {_SPLIT},
 train AS (SELECT did_crash, k - CAST(ceil(k * 0.2) AS BIGINT) AS n FROM cls)
 SELECT CAST(coalesce(sum(n) FILTER (WHERE did_crash = 0), 0) AS BIGINT) AS train_negatives,
        CAST(coalesce(sum(n) FILTER (WHERE did_crash = 1), 0) AS BIGINT) AS train_positives,
        CAST(sum(n) FILTER (WHERE did_crash = 0) AS DOUBLE) / nullif(sum(n) FILTER (WHERE did_crash = 1), 0) AS pos_weight
 FROM train"""
 
-STATEMENTS["label_distribution"] = f"""WITH {_SPLIT},
+LABEL_DISTRIBUTION_SQL = f"""WITH {_SPLIT},
 parts AS (
   SELECT 'test' AS split, did_crash, CAST(ceil(k * 0.2) AS BIGINT) AS rows FROM cls
   UNION ALL SELECT 'train', did_crash, k - CAST(ceil(k * 0.2) AS BIGINT) FROM cls
@@ -715,17 +715,17 @@ parts AS (
 SELECT split, CAST(did_crash AS INTEGER) AS did_crash, rows, CAST(rows AS DOUBLE) / sum(rows) OVER (PARTITION BY split) AS share
 FROM parts WHERE rows > 0"""
 
-STATEMENTS["write_bronze_live"] = """WITH t AS (SELECT * REPLACE (timezone('UTC', tick_ts) AS tick_ts) FROM live_snapshots
+WRITE_BRONZE_LIVE_SQL = """WITH t AS (SELECT * REPLACE (timezone('UTC', tick_ts) AS tick_ts) FROM live_snapshots
            QUALIFY row_number() OVER (PARTITION BY series_id, tick_ts) = 1)
 SELECT series_id, tick_ts, tick_date, sources.gdelt.sentiment AS sentiment, sources.market.return AS market_return,
        sources.market.close AS close, sources.vix.value AS vix FROM t"""
 
-STATEMENTS["write_bronze_daily"] = f"""WITH {SIGNALS}
+WRITE_BRONZE_DAILY_SQL = f"""WITH {SIGNALS}
 SELECT series_id, day, kind, value, source, timezone('UTC', CAST(day AS TIMESTAMPTZ) + INTERVAL 12 HOUR) AS fetched_at
 FROM signals, LATERAL (VALUES ('news', sentiment, 'news_articles'), ('market', market_return, 'price_bars'),
                               ('vix', vix, 'vol_observations')) k(kind, value, source)"""
 
-STATEMENTS["explain_anomalies"] = f"""WITH {SCORED}
+EXPLAIN_ANOMALIES_SQL = f"""WITH {SCORED}
 SELECT series_id, day, risk_level,
   CASE WHEN risk_level = 'HIGH' THEN 'generated' ELSE 'default' END AS kind,
   CASE WHEN risk_level = 'HIGH'
@@ -765,11 +765,11 @@ lev AS (
   FROM tsc WHERE score >= 50
 )"""
 
-STATEMENTS["write_backfill_events"] = f"WITH {_BACKFILL_EVENTS} SELECT * FROM bev"
+WRITE_BACKFILL_EVENTS_SQL = f"WITH {_BACKFILL_EVENTS} SELECT * FROM bev"
 
-STATEMENTS["write_live_events"] = f"WITH {_LIVE_EVENTS} SELECT * FROM lev"
+WRITE_LIVE_EVENTS_SQL = f"WITH {_LIVE_EVENTS} SELECT * FROM lev"
 
-STATEMENTS["merge_backfill_and_live"] = f"""WITH {_BACKFILL_EVENTS}, {_LIVE_EVENTS}
+MERGE_BACKFILL_AND_LIVE_SQL = f"""WITH {_BACKFILL_EVENTS}, {_LIVE_EVENTS}
 SELECT event_id, series_id, ts, day, sentiment, market_return, vix, anomaly_score, risk_level, divergence_type,
        divergence_magnitude, NULL::DOUBLE AS ml_crash_probability, true AS backfilled FROM bev
 UNION ALL
@@ -778,5 +778,71 @@ SELECT event_id, series_id, tick_ts, CAST(tick_ts AS DATE), sentiment, market_re
 
 
 def statements() -> dict[str, str]:
-    """Query name to DuckDB statement."""
-    return dict(STATEMENTS)
+    """Job name to the DuckDB statement that restates it."""
+    return {
+        "scan_news_range": SCAN_NEWS_RANGE_SQL,
+        "filter_economic_themes": FILTER_ECONOMIC_THEMES_SQL,
+        "extract_tone": EXTRACT_TONE_SQL,
+        "daily_sentiment": DAILY_SENTIMENT_SQL,
+        "low_confidence_days": LOW_CONFIDENCE_DAYS_SQL,
+        "sentiment_distribution": SENTIMENT_DISTRIBUTION_SQL,
+        "calibrate_thresholds": CALIBRATE_THRESHOLDS_SQL,
+        "weekday_calendar": WEEKDAY_CALENDAR_SQL,
+        "read_price_bars": READ_PRICE_BARS_SQL,
+        "read_volatility": READ_VOLATILITY_SQL,
+        "lookup_sentiment": LOOKUP_SENTIMENT_SQL,
+        "asof_close": ASOF_CLOSE_SQL,
+        "daily_return": DAILY_RETURN_SQL,
+        "asof_volatility": ASOF_VOLATILITY_SQL,
+        "daily_signals": DAILY_SIGNALS_SQL,
+        "divergence_pattern": DIVERGENCE_PATTERN_SQL,
+        "volatility_points": VOLATILITY_POINTS_SQL,
+        "divergence_magnitude": DIVERGENCE_MAGNITUDE_SQL,
+        "anomaly_score": ANOMALY_SCORE_SQL,
+        "anomaly_rows": ANOMALY_ROWS_SQL,
+        "ordered_series": ORDERED_SERIES_SQL,
+        "explanation_prompts": EXPLANATION_PROMPTS_SQL,
+        "backfill_summary": BACKFILL_SUMMARY_SQL,
+        "source_quality": SOURCE_QUALITY_SQL,
+        "normalize_types": NORMALIZE_TYPES_SQL,
+        "read_daily_metrics": READ_DAILY_METRICS_SQL,
+        "risk_flags": RISK_FLAGS_SQL,
+        "divergence_flags": DIVERGENCE_FLAGS_SQL,
+        "volatility_bands": VOLATILITY_BANDS_SQL,
+        "interaction_terms": INTERACTION_TERMS_SQL,
+        "rolling_means": ROLLING_MEANS_SQL,
+        "lag_features": LAG_FEATURES_SQL,
+        "future_returns": FUTURE_RETURNS_SQL,
+        "forward_drop": FORWARD_DROP_SQL,
+        "crash_labels": CRASH_LABELS_SQL,
+        "same_day_label": SAME_DAY_LABEL_SQL,
+        "gold_training_set": GOLD_TRAINING_SET_SQL,
+        "write_gold": WRITE_GOLD_SQL,
+        "read_training_set": READ_TRAINING_SET_SQL,
+        "dataset_summary": DATASET_SUMMARY_SQL,
+        "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
+        "confusion_matrix": CONFUSION_MATRIX_SQL,
+        "binary_metrics": BINARY_METRICS_SQL,
+        "classification_report": CLASSIFICATION_REPORT_SQL,
+        "roc_auc": ROC_AUC_SQL,
+        "sample_predictions": SAMPLE_PREDICTIONS_SQL,
+        "read_price_chart": READ_PRICE_CHART_SQL,
+        "latest_return": LATEST_RETURN_SQL,
+        "latest_volatility": LATEST_VOLATILITY_SQL,
+        "serving_features": SERVING_FEATURES_SQL,
+        "prediction_confidence": PREDICTION_CONFIDENCE_SQL,
+        "tick_status": TICK_STATUS_SQL,
+        "insert_daily_metrics": INSERT_DAILY_METRICS_SQL,
+        "upsert_daily_metrics": UPSERT_DAILY_METRICS_SQL,
+        "read_history_csv": READ_HISTORY_CSV_SQL,
+        "lag_features_filled": LAG_FEATURES_FILLED_SQL,
+        "divergence_streaks": DIVERGENCE_STREAKS_SQL,
+        "class_weights": CLASS_WEIGHTS_SQL,
+        "label_distribution": LABEL_DISTRIBUTION_SQL,
+        "write_bronze_live": WRITE_BRONZE_LIVE_SQL,
+        "write_bronze_daily": WRITE_BRONZE_DAILY_SQL,
+        "explain_anomalies": EXPLAIN_ANOMALIES_SQL,
+        "write_backfill_events": WRITE_BACKFILL_EVENTS_SQL,
+        "write_live_events": WRITE_LIVE_EVENTS_SQL,
+        "merge_backfill_and_live": MERGE_BACKFILL_AND_LIVE_SQL,
+    }
