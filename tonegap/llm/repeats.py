@@ -9,8 +9,9 @@ The first digit is the window's minimizer: of the short strings inside it, the
 one with the smallest hash.  Equal windows have equal minimizers, and so do
 most neighbouring windows, which therefore move through the sort as one run.
 The second digit is the whole run: where that is equal, so are all its
-windows.  Only runs that share a minimizer but differ, as at the edges of a
-repeated passage, are taken apart for the last digit, the window itself.
+windows.  Runs that share a minimizer but differ, as at the edges of a repeated
+passage, are sorted by what stands on either side of it, and only those still
+not alone are taken apart for the last digit, the window itself.
 """
 
 from __future__ import annotations
@@ -20,25 +21,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegap.sinks.tables import materialize
 
 #: Bytes of the short strings among which a window's minimizer is chosen.
-DIGIT = 24
+DIGIT = 32
 _WINDOWS_AT_ONCE = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _short_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of all strings of ``DIGIT`` (24) bytes, from those of half the size each time."""
-    sized = {1: _BYTE_HASHES[data]}
-    for size in (1, 2, 4, 8):
-        part = sized[size]
-        sized[2 * size] = part[:-size] * _MIX + (part[size:] ^ np.uint64(size))
-    hashes = sized[16][:-8] * _MIX + sized[8][16:]
+    """Hashes of all strings of ``DIGIT`` bytes, a power of two, from those of half the size each time."""
+    hashes, size = _BYTE_HASHES[data], 1
+    while size < DIGIT:
+        hashes = hashes[:-size] * _MIX + (hashes[size:] ^ np.uint64(size))
+        size *= 2
     hashes ^= hashes >> np.uint64(29)
     hashes *= _MIX
     return hashes
@@ -70,48 +70,73 @@ def _signed(values: list[int]) -> np.ndarray:
     return np.array(values, np.uint64).view(np.int64)
 
 
+def _one_batch(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The parts' columns put together, if there are any."""
+    if parts:
+        columns = [pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     """All runs of all texts with their first two digits."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["digit", "run", "doc_id", "start", "stop"]
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            found = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = (text.as_py() or "").encode()
                 digit, start, stop = window_runs(data, length)
-                if len(start):
-                    more = length - 1
-                    runs = [xxhash.xxh3_64_intdigest(data[a : b + more]) for a, b in zip(start.tolist(), stop.tolist(), strict=True)]
-                    columns = [digit, _signed(runs), np.full(len(start), doc_id.as_py()), start.astype(np.int32), stop.astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                ends = (stop + length - 1).tolist()
+                runs = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), ends, strict=True)]
+                found.append((digit, _signed(runs), np.full(len(start), doc_id), start.astype("i4"), stop.astype("i4")))
+            yield from _one_batch(found, ["digit", "run", "doc_id", "start", "stop"])
 
     return docs.select("doc_id", "text").mapInArrow(scan, "digit long, run long, doc_id long, start int, stop int")
 
 
-def _windows(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The windows of ``runs``, each with its own hash as the last digit."""
+def _open_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``runs`` with their bytes and the hashes of what stands around the minimizer on either side.
+
+    A repeated window has at least half of its other bytes on one side of its
+    minimizer, so a run can only hold one if it shares that side with another.
+    """
     wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("digit", "start", "stop")).alias("runs"))
+    half = (length - DIGIT) // 2
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["digit", "window", "doc_id", "start"]
+        names = ["digit", "doc_id", "start", "data", "sides"]
         for batch in batches:
-            for doc_id, text, runs in zip(*(batch.column(i) for i in range(3)), strict=True):
-                data = (text.as_py() or "").encode()
-                digit, first, after = (runs.values.field(i).to_numpy() for i in range(3))
-                start = np.concatenate([np.arange(a, b, dtype=np.int32) for a, b in zip(first, after, strict=True)])
-                hashes = [xxhash.xxh3_64_intdigest(data[a : a + length]) for a in start.tolist()]
-                columns = [np.repeat(digit, after - first), _signed(hashes), np.full(len(start), doc_id.as_py()), start]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            rows = []
+            for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                data = (text or "").encode()
+                for run in runs:
+                    start, until = run["start"], run["stop"] + length - 1
+                    hashes = _short_hashes(np.frombuffer(data, np.uint8, until - start, start)).view(np.int64)
+                    at = start + int((hashes == run["digit"]).argmax())
+                    sides = [data[at : at + DIGIT + half], data[max(at - half, 0) : at + DIGIT]]
+                    rows.append((run["digit"], doc_id, start, data[start:until], _signed([xxhash.xxh3_64_intdigest(x) for x in sides])))
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names)
 
     joined = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return joined.mapInArrow(scan, "digit long, window long, doc_id long, start int")
+    return joined.mapInArrow(scan, "digit long, doc_id long, start int, data binary, sides array<long>")
 
 
-def _later(rows: DataFrame, digits: list[str]) -> DataFrame:
-    """The rows that an equal one precedes in the corpus."""
-    first = rows.groupBy(*digits).agg(F.min(F.struct("doc_id", "start")).alias("_first"), F.count("*").alias("_rows"))
-    later = rows.join(first.where("_rows > 1"), digits)
-    return later.where(F.struct("doc_id", "start") != F.col("_first")).drop("_first", "_rows")
+def _windows(runs: DataFrame, length: int) -> DataFrame:
+    """The windows of open runs, each with its own hash as the last digit."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for digit, doc_id, start, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                n = len(data) - length + 1
+                hashes = [xxhash.xxh3_64_intdigest(data[a : a + length]) for a in range(n)]
+                places = np.arange(start, start + n, dtype=np.int32)
+                found.append((np.full(n, digit), _signed(hashes), np.full(n, doc_id), places))
+            yield from _one_batch(found, ["digit", "window", "doc_id", "start"])
+
+    return runs.select("digit", "doc_id", "start", "data").mapInArrow(scan, "digit long, window long, doc_id long, start int")
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -121,21 +146,28 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     Overlapping occurrences count.  Spans may touch or overlap.
     """
     runs = _runs(docs, length)
-    met = runs.groupBy("digit").agg(F.count("*").alias("_rows")).where("_rows > 1")
-    runs = materialize(runs.join(met, "digit", "left_semi"), "repeated-runs")
-    distinct = runs.groupBy("digit", "run").agg(
-        F.min(F.struct("doc_id", "start", "stop")).alias("first")
+    met = runs.groupBy("digit").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("unlike"))
+    runs = materialize(runs.join(met.where("n > 1").drop("n"), "digit"), "repeated-runs")
+    firsts = runs.groupBy("digit", "run").agg(
+        F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n"), F.first("unlike").alias("open")
     )
-    unlike = distinct.groupBy("digit").agg(F.count("*").alias("_runs")).where("_runs > 1")
-    open_runs = distinct.join(unlike, "digit", "left_semi").select("digit", "first.*")
-    windows = materialize(_windows(docs, open_runs, length), "windows")
-    spans = (
-        _later(runs, ["digit", "run"])
-        .select("doc_id", "start", F.col("stop") + length - 1)
-        .union(_later(windows, ["digit", "window"]).select("doc_id", "start", F.col("start") + length))
-        .toDF("doc_id", "start", "stop")
+    firsts = materialize(firsts, "distinct-runs")
+    later = runs.join(firsts.where("n > 1").select("digit", "run", "first"), ["digit", "run"]).where(
+        F.struct("doc_id", "start", "stop") != F.col("first")
+    )
+
+    open_runs = materialize(_open_runs(docs, firsts.where("open").select("digit", "first.*"), length), "open-runs")
+    sides = open_runs.select("digit", "doc_id", "start", F.explode("sides").alias("side"))
+    shared = sides.groupBy("digit", "side").agg(F.count("*").alias("n")).where("n > 1")
+    likely = sides.join(shared, ["digit", "side"], "left_semi").select("digit", "doc_id", "start").distinct()
+    windows = _windows(open_runs.join(likely, ["digit", "doc_id", "start"], "left_semi"), length)
+    order = Window.partitionBy("digit", "window").orderBy("doc_id", "start")
+    repeated = windows.withColumn("nth", F.row_number().over(order)).where("nth > 1")
+
+    spans = later.select("doc_id", "start", F.col("stop") + length - 1).union(
+        repeated.select("doc_id", "start", F.col("start") + length)
     )
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return spans.toDF("doc_id", "start", "stop").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def merged_spans(spans: list[tuple[int, int]] | np.ndarray) -> list[tuple[int, int]]:
