@@ -66,7 +66,8 @@ def train_model(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio, random against ordinary, of each pair of characters of ``ALPHABET``.
 
     Only the counts of pairs reach the Spark driver, some thousand numbers.
-    Each pair counts once more than seen, so no samples give a ratio of zero.
+    What is unseen after a character takes the chance that the second one has
+    anywhere, and every character counts once more than seen.
     """
     places = F.explode(F.sequence(F.lit(1), F.length("text") - 1))
     pairs = (
@@ -78,9 +79,16 @@ def train_model(samples: DataFrame) -> list[float]:
     for row in pairs.groupBy("random", "pair").count().collect():
         seen[row["random"]][row["pair"]] = row["count"]
 
+    singles = {random: Counter({c: 1 for c in ALPHABET}) for random in seen}
+    befores = {random: Counter() for random in seen}
+    for random, pairs in seen.items():
+        for pair, count in pairs.items():
+            singles[random][pair[1]] += count
+            befores[random][pair[0]] += count
+
     def chance(random: bool, first: str, second: str) -> float:
-        counts = seen[random]
-        return (counts[first + second] + 1) / (sum(counts[first + c] for c in ALPHABET) + len(ALPHABET))
+        anywhere = singles[random][second] / singles[random].total()
+        return (seen[random][first + second] + len(ALPHABET) * anywhere) / (befores[random][first] + len(ALPHABET))
 
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in ALPHABET for b in ALPHABET]
 

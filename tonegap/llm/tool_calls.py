@@ -88,7 +88,7 @@ def with_errors(calls: DataFrame, tools: DataFrame) -> DataFrame:
     patterns = F.create_map(*[F.lit(x) for kind, names in JSON_TYPES.items() for x in (kind, f"^({names})$")])
 
     def problem(parameter: Column) -> Column:
-        value = F.element_at(F.filter("_kinds", lambda x: x["key"] == parameter["parameter"]), 1)
+        value = F.get(F.filter("_kinds", lambda x: x["key"] == parameter["parameter"]), 0)
         wrong = ~F.regexp_like(value["kind"], patterns[parameter["type"]]) & ~value["value"].startswith('"$')
         return (
             F.when(value.isNull() & parameter["required"], F.concat(parameter["parameter"], F.lit(": missing")))
