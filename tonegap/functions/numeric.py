@@ -40,9 +40,12 @@ def exact_mean(total: Column, count: Column) -> Column:
 
     The narrow operand types make Spark keep 24 fractional digits, so a mean
     that is not an exact half-cent can never be rounded onto one.  Null when
-    ``count`` is zero.
+    ``count`` is zero.  A total beyond 14 whole digits is cut to that size, where
+    the mean is still far outside the range that tones are clamped to.
     """
-    return F.try_divide(total.cast("decimal(26,12)"), count.cast("decimal(12,0)"))
+    most = F.lit(99_999_999_999_999).cast("decimal(38,12)")
+    limited = F.when(total.isNotNull(), F.least(F.greatest(total.cast("decimal(38,12)"), -most), most))
+    return F.try_divide(limited.cast("decimal(26,12)"), count.cast("decimal(12,0)"))
 
 
 def clamp_decimal(col: Column, low: int, high: int) -> Column:

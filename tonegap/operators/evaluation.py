@@ -125,7 +125,7 @@ def roc_auc(scored: DataFrame, actual: str = "actual", score: str = "probability
     joined = per_value.join(F.broadcast(totals), "_b")
     below = F.col("_before_b") + F.col("_below_b")
     agg = joined.agg(
-        F.sum(F.col("_pos") * (2 * below + F.col("_neg"))).cast("decimal(38,0)").alias("_num"),
+        F.sum(F.col("_pos").cast("decimal(18,0)") * (2 * below + F.col("_neg")).cast("decimal(19,0)")).alias("_num"),
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
     )
@@ -147,6 +147,8 @@ def _with_quantile_bucket(values: DataFrame, col: str, out: str, buckets: int) -
     probs = [i / buckets for i in range(1, buckets)]
     edges = values.agg(F.percentile_approx(col, probs, 10 * buckets).alias("q")).first()["q"] or []
     edges = sorted({float(e) for e in edges if e is not None and math.isfinite(e)})
+    if not edges:
+        return values.withColumn(out, F.lit(0.0))
     splits = [-math.inf, *edges, math.inf]
     return Bucketizer(splits=splits, inputCol=col, outputCol=out).transform(values)
 

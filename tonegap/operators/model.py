@@ -7,7 +7,6 @@ Positive rows are weighted by the ratio of training negatives to positives.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tonegap.operators.features import GOLD_FEATURES
 
-ROWS_PER_TRAINING_PARTITION = 200_000
 
 METADATA_COLUMNS = ("crash_severity", "date", "timestamp", "risk_level", "divergence_type")
 
@@ -94,13 +92,10 @@ def train_crash_model(
     label: str = "did_crash",
 ) -> PipelineModel:
     """Fit the weighted boosted-tree classifier on the training rows."""
-    # The weight and the row count come from a one-row aggregate; fitting is an action anyway.
+    # The weight comes from a one-row aggregate; fitting is an action anyway.
     counts = class_weights(train, label).first()
-    rows = counts["train_negatives"] + counts["train_positives"]
-    # Boosting makes a pass over the data per tree level; partitions sized to the
-    # rows keep that pass from being dominated by task overhead on small inputs.
-    parts = max(1, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
-    train = train.repartition(parts)
+    # A fixed order in fixed partitions: the same seed then samples the same rows.
+    train = train.repartition("series_id").sortWithinPartitions("series_id", "date")
     weighted = with_weights(train.withColumn(label, F.col(label).cast("double")), counts["pos_weight"], label)
     return crash_pipeline(features, params, label).fit(weighted)
 

@@ -66,7 +66,7 @@ def _event_rows(explained: DataFrame, anomalies: DataFrame) -> DataFrame:
 def write_backfill_events(spark: SparkSession, tables_dir: str, generator: Generator | None = None) -> DataFrame:
     """Events of anomalous days in the event table and silver JSON, read back from the table."""
     work = new_work_dir(spark, "backfill-events")
-    anomalies = backfill.anomaly_rows(spark, tables_dir)
+    anomalies = materialize(backfill.anomaly_rows(spark, tables_dir), "anomalies")
     explained = materialize(explain.explain_anomalies(anomalies, generator), "explanations")
     # Both sinks read the same rows; writing them once keeps the scoring plan to one run.
     rows = materialize(_event_rows(explained, anomalies), "backfill-events")
@@ -101,12 +101,16 @@ def run_backfill(
         store.seed(_initial_store(spark, tables_dir))
     store.insert_backfill(backfill_rows(scored))
 
-    anomalies = scoring.anomaly_rows(scored)
+    # Stored events keep their text; only days without one are explained and appended.  The table
+    # is written last, so a run that broke off before it is made good under the same batch.
+    table = events.EventTable(spark, f"{lake_dir}/events", events.BACKFILL_EVENT)
+    stored = table.read().select("series_id", "day")
+    anomalies = materialize(scoring.anomaly_rows(scored).join(stored, ["series_id", "day"], "left_anti"), "anomalies")
     explained = materialize(explain.explain_anomalies(anomalies, generator), "explanations")
     rows = materialize(_event_rows(explained, anomalies), "backfill-events")
-    table = events.EventTable(spark, f"{lake_dir}/events", events.BACKFILL_EVENT)
-    table.append(rows, 0)
-    events.write_silver(rows, f"{lake_dir}/silver", 0)
+    batch = table.next_batch()
+    events.write_silver(rows, f"{lake_dir}/silver", batch)
+    table.append(rows, batch)
 
     low = sentiment.low_confidence_days(daily, min_articles)
     low.write.mode("overwrite").parquet(f"{lake_dir}/reports/low_confidence_days")

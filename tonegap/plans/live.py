@@ -15,7 +15,7 @@ from tonegap.operators.features import GOLD_FEATURES
 from tonegap.functions.timefmt import utc_date
 from tonegap.session import new_work_dir
 from tonegap.sinks import bronze, events
-from tonegap.sinks.store import MetricsStore, live_rows, merge_state, rows_from_state
+from tonegap.sinks.store import MetricsStore, live_rows, rows_from_state
 from tonegap.sinks.tables import materialize
 from tonegap.sources import market, news
 from tonegap.sources.tables import read_table
@@ -75,11 +75,10 @@ def snapshot_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_bronze_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bronze record per tick, written twice (a rewrite is a replay) and read back."""
+    """One bronze record per tick, written and read back."""
     path = new_work_dir(spark, "bronze-live")
     records = bronze.live_records(ticks(spark, tables_dir))
     bronze.write_bronze_live(records, path, 0)
-    bronze.write_bronze_live(records, path, 0)
     return bronze.read_bronze_live(spark, path)
 
 
@@ -89,8 +88,10 @@ def _scored_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after each day's latest tick replaced its row."""
-    state = rows_from_state(features.store_state(spark, tables_dir))
-    return merge_state(state, live_rows(_scored_ticks(spark, tables_dir)))
+    store = MetricsStore(spark, new_work_dir(spark, "live-store"))
+    store.seed(rows_from_state(features.store_state(spark, tables_dir)))
+    store.upsert_live(live_rows(_scored_ticks(spark, tables_dir)))
+    return store.state()
 
 
 def live_events_of(scored: DataFrame, generator=None) -> DataFrame:
@@ -102,10 +103,13 @@ def live_events_of(scored: DataFrame, generator=None) -> DataFrame:
     return events.live_events(joined)
 
 
-def write_live_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One event per anomalous tick, written to the event table and silver JSON, read back."""
+def write_live_events(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
+    """One event per anomalous tick, written to the event table and silver JSON, read back.
+
+    ``ml_crash_probability`` is the probability of ``model``, null without one.
+    """
     work = new_work_dir(spark, "live-events")
-    scored = lv.stand_in_probability(_serving(spark, tables_dir)).withColumnRenamed(
+    scored = score_with_model(_serving(spark, tables_dir), model).withColumnRenamed(
         "crash_probability", "ml_crash_probability"
     )
     rows = materialize(live_events_of(scored), "live-events")
@@ -157,10 +161,17 @@ def run_live_tick(
     lake_dir: str,
     model: PipelineModel | None = None,
     generator=None,
-    batch_id: int = 1,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """Score every tick from the newest signals, write bronze, store and events; return tick results."""
+    """Score every tick from the newest signals, write bronze, store and events; return tick results.
+
+    Every sink writes under ``batch_id``.  By default it follows from the ticks
+    themselves: a rerun over the same ticks replaces what it wrote, and runs
+    over others keep what is there.
+    """
     inputs = materialize(tick_inputs(spark, tables_dir), "tick-inputs")
+    if batch_id is None:
+        batch_id = _batch_of(inputs)
     serving = lv.serving_features(inputs.drop("close"))
     serving = serving.join(inputs.select("series_id", "tick_ts", "close"), ["series_id", "tick_ts"])
     scored = materialize(score_with_model(serving, model), "tick-scores")
@@ -190,6 +201,13 @@ def run_live_tick(
     )
 
 
+def _batch_of(inputs: DataFrame) -> int:
+    """A batch number that grows with the newest tick and tells sets of ticks apart."""
+    keys = F.xxhash64("series_id", "tick_ts").cast("decimal(38,0)")
+    row = inputs.agg(F.unix_seconds(F.max("tick_ts")).alias("newest"), F.sum(keys).alias("ticks")).first()
+    return 1 if row["newest"] is None else int(row["newest"]) * (1 << 20) + int(row["ticks"]) % (1 << 20)
+
+
 def _as_snapshot(scored: DataFrame) -> DataFrame:
     return scored.select(
         "series_id",

@@ -745,7 +745,7 @@ def _template(s: str, r: str, v: str, dtype: str) -> str:
 
 _BACKFILL_EVENTS = f"""{SCORED},
 bev AS (
-  SELECT 'evt_' || strftime(day, '%Y%m%d') || '_' || substr(md5(CAST(series_id AS VARCHAR) || '|' || CAST(day AS VARCHAR)), 1, 8)
+  SELECT 'evt_' || strftime(day, '%Y%m%d') || '_' || printf('%08x', series_id)
            AS event_id,
          series_id, CAST(day AS TIMESTAMP) + INTERVAL 12 HOUR AS ts, day, sentiment, market_return, vix, anomaly_score,
          risk_level, divergence_type, divergence_magnitude,
@@ -757,11 +757,11 @@ bev AS (
 _LIVE_EVENTS = f"""{TICKS},
 lev AS (
   SELECT 'evt_' || strftime(tick_ts, '%Y%m%d%H%M%S') || '_'
-           || substr(md5(CAST(series_id AS VARCHAR) || '|' || CAST(epoch_us(tick_ts) AS VARCHAR)), 1, 8) AS event_id,
+           || printf('%08x', series_id) AS event_id,
          series_id, s AS sentiment, r AS market_return, v AS vix, score AS anomaly_score, {_risk("score")} AS risk_level,
          dtype AS divergence_type, mag AS divergence_magnitude,
          {_template("s", "r", "v", "dtype")} AS explanation, tick_ts,
-         CASE WHEN has_features THEN score / 100.0 END AS ml_crash_probability
+         NULL::DOUBLE AS ml_crash_probability
   FROM tsc WHERE score >= 50
 )"""
 

@@ -14,7 +14,7 @@ from tonegap.plans.live import score_with_model
 from tonegap.session import new_work_dir
 from tonegap.sinks.tables import append_batch, latest_per_key, read_log
 from tonegap.sources.tables import LIVE_SNAPSHOTS
-from tonegap.streaming.common import file_stream, run_batches
+from tonegap.streaming.common import file_stream, landed_files, run_batches
 
 DETECTION = T.StructType(
     [
@@ -81,4 +81,5 @@ def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming detection over the landed ``live_snapshots`` files, with a model trained from the store."""
     work = new_work_dir(spark, "stream-detect")
     model = ml.train_crash_model(training.materialized_gold(spark, tables_dir))
-    return run_stream_detect(spark, tables_dir, work, model, glob="live_snapshots*.parquet")
+    folder, glob = landed_files(spark, tables_dir, "live_snapshots")
+    return run_stream_detect(spark, folder, work, model, glob=glob)

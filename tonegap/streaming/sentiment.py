@@ -19,7 +19,7 @@ from tonegap.session import new_work_dir
 from tonegap.sinks.tables import append_batch, read_log
 from tonegap.sources.news import read_news_archives, usable_live_lines
 from tonegap.sources.tables import NEWS_ARCHIVES
-from tonegap.streaming.common import file_stream, run_batches
+from tonegap.streaming.common import file_stream, landed_files, run_batches
 
 PARTIAL = T.StructType(
     [
@@ -86,4 +86,5 @@ def run_stream_sentiment(
 
 def stream_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming slot sentiment over the landed ``news_archives`` files."""
-    return run_stream_sentiment(spark, tables_dir, new_work_dir(spark, "stream-sentiment"), glob="news_archives*.parquet")
+    folder, glob = landed_files(spark, tables_dir, "news_archives")
+    return run_stream_sentiment(spark, folder, new_work_dir(spark, "stream-sentiment"), glob=glob)
