@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,6 +141,21 @@ def _compare(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
     return pa.table(found, ["query_id", "ids", "score"])
 
 
+def _one_row_each(found: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best neighbours of each query as one list, nearest first; a query is not its own neighbour."""
+    sizes = pc.list_value_length(found["ids"]).to_numpy()
+    ids = pc.list_flatten(found["ids"]).to_numpy()
+    query, distance = np.repeat(found["query_id"].to_numpy(), sizes), -np.repeat(found["score"].to_numpy(), sizes)
+    order = np.lexsort((ids, distance, query))
+    order = order[ids[order] != query[order]]
+    _, first, counts = np.unique(query[order], return_index=True, return_counts=True)
+    order = order[np.arange(len(order)) - np.repeat(first, counts) < k]
+    queries, counts = np.unique(query[order], return_counts=True)
+    hits = pa.StructArray.from_arrays([pa.array(distance[order]), pa.array(ids[order])], ["distance", "vec_id"])
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.table([pa.array(queries), pa.ListArray.from_arrays(pa.array(ends), hits)], ["query_id", "hits"])
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` (``vec_id``, ``embedding``) to each row that ``is_query`` marks.
 
@@ -184,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
 
     walked = queries.mapInArrow(walk, "query_id long, query array<float>, leaves array<long>")
     visited = materialize(walked, "leaf-visits").withColumn("leaf", F.explode("leaves")).drop("leaves")
-    return _ranked(_compared_by_leaf(visited, filed, k + 1), k)
+    return _ranked(_compared_by_leaf(visited, filed, k), k)
 
 
 def _calibrated_visits(filed: DataFrame, queries: DataFrame, tree: ClusterTree, k: int, recall: float) -> int:
@@ -235,16 +251,15 @@ def _compared_by_leaf(visited: DataFrame, filed: DataFrame, k: int) -> DataFrame
     asking = dealt(visited, "asker", "holder", "query_id").groupBy("leaf", "asker", "holder")
     holding = dealt(filed, "holder", "asker", "first_id").groupBy("leaf", "asker", "holder")
     return asking.cogroup(holding).applyInArrow(
-        lambda left, right: _compare(left, right, k), "query_id long, ids array<long>, score double"
+        lambda left, right: _one_row_each(_compare(left, right, k + 1), k),
+        "query_id long, hits array<struct<distance: double, vec_id: long>>",
     )
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.select("query_id", F.explode("ids").alias("vec_id"), "score")
-        .where("vec_id != query_id")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+    """The best of each query's lists, of which there is one for each block visited, as ranked rows."""
+    gathered = found.groupBy("query_id").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+    best = gathered.select("query_id", F.posexplode(F.slice(F.array_sort("hits"), 1, k)).alias("place", "hit"))
+    return best.select(
+        "query_id", (F.col("place") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.distance")).alias("score")
     )
