@@ -5,18 +5,19 @@ depth; two such windows are repeats of one another just when they sort as
 equal.  They are ordered by a radix sort whose digits are hashes, most
 significant first, and a window leaves the sort as soon as it is alone.
 
-The first digit is the window's minimizer: of the short strings inside it, the
-one with the smallest hash.  Equal windows have equal minimizers, and so do
-most neighbouring windows, which therefore move through the sort as one run.
-The second digit is the whole run: where that is equal, so are all its
-windows.  Runs that share a minimizer but differ, as at the edges of a repeated
-passage, are sorted by what stands on either side of it, and only those still
-not alone are taken apart for the last digit, the window itself.
+Neighbouring windows move through the sort together.  In the first pass a run
+is all windows with the same minimizer: of the short strings inside a window,
+the one with the smallest hash.  Equal windows have equal minimizers, so the
+minimizer is the first digit and the whole run the second: where both are
+equal, so are all windows in it.  Runs that share only the minimizer, as at the
+edges of a repeated passage, are cut into blocks for the second pass, and
+blocks that again share only their first digit into single windows for the
+third.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,11 @@ from tonegap.sinks.tables import materialize
 
 #: Bytes of the short strings among which a window's minimizer is chosen.
 DIGIT = 32
+#: Windows in a block of the second pass.
+BLOCK = 8
 _WINDOWS_AT_ONCE = 1 << 20
+SORTED = ["digit", "run", "doc_id", "place"]
+SORTED_SCHEMA = "digit long, run long, doc_id long, place long"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_HASHES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -78,7 +83,11 @@ def _one_batch(parts: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterato
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """All runs of all texts with their first two digits."""
+    """All runs of all texts with their two digits.
+
+    ``place`` holds a run's first window and how many follow it: a run has
+    fewer windows than ``length``, and one number shuffles in less space.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,55 +97,96 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 digit, start, stop = window_runs(data, length)
                 ends = (stop + length - 1).tolist()
                 runs = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(start.tolist(), ends, strict=True)]
-                found.append((digit, _signed(runs), np.full(len(start), doc_id), start.astype("i4"), stop.astype("i4")))
-            yield from _one_batch(found, ["digit", "run", "doc_id", "start", "stop"])
+                found.append((digit, _signed(runs), np.full(len(start), doc_id), start * length + stop - start - 1))
+            yield from _one_batch(found, SORTED)
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "digit long, run long, doc_id long, start int, stop int")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(scan, SORTED_SCHEMA)
 
 
-def _open_runs(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``runs`` with their bytes and the hashes of what stands around the minimizer on either side.
+def _sort_out(runs: DataFrame) -> DataFrame:
+    """Sort ``runs`` and return those that are not alone.
 
-    A repeated window has at least half of its other bytes on one side of its
-    minimizer, so a run can only hold one if it shares that side with another.
+    ``again`` marks runs that are equal to an earlier one.  The others come
+    first among their equals and share their digit with a different run.  A
+    task does not see its neighbours' rows, so the first and the last run it
+    has are returned as well; the next pass finds out whether they are alone.
     """
-    wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("digit", "start", "stop")).alias("runs"))
-    half = (length - DIGIT) // 2
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["digit", "doc_id", "start", "data", "sides"]
+        held, shared = [np.zeros(0, np.int64)] * 4, True
         for batch in batches:
-            rows = []
-            for doc_id, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                data = (text or "").encode()
-                for run in runs:
-                    start, until = run["start"], run["stop"] + length - 1
-                    hashes = _short_hashes(np.frombuffer(data, np.uint8, until - start, start)).view(np.int64)
-                    at = start + int((hashes == run["digit"]).argmax())
-                    sides = [data[at : at + DIGIT + half], data[max(at - half, 0) : at + DIGIT]]
-                    rows.append((run["digit"], doc_id, start, data[start:until], _signed([xxhash.xxh3_64_intdigest(x) for x in sides])))
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    joined = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return joined.mapInArrow(scan, "digit long, doc_id long, start int, data binary, sides array<long>")
-
-
-def _windows(runs: DataFrame, length: int) -> DataFrame:
-    """The windows of open runs, each with its own hash as the last digit."""
+            if not batch.num_rows:
+                continue
+            rows = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns, strict=True)]
+            digit, run, doc_id, place = rows
+            equal = np.append(False, (digit[1:] == digit[:-1]) & (run[1:] == run[:-1]))
+            #: Rows of one document that came twice are no repeats of each other.
+            moved = np.append(False, (doc_id[1:] != doc_id[:-1]) | (place[1:] != place[:-1]))
+            again = equal & moved
+            firsts = [column[~equal] for column in rows]
+            alike = firsts[0][1:] == firsts[0][:-1]
+            kept = (np.append(shared, alike[:-1]) | alike) if len(alike) else alike
+            held, shared = [column[-1:] for column in firsts], alike[-1] if len(alike) else shared
+            n = int(again.sum())
+            parts = [(np.zeros(n, np.int64), doc_id[again], place[again], np.ones(n, bool))]
+            parts.append((firsts[0][:-1][kept], firsts[2][:-1][kept], firsts[3][:-1][kept], np.zeros(int(kept.sum()), bool)))
+            yield from _one_batch(parts, ["digit", "doc_id", "place", "again"])
+        yield from _one_batch([(held[0], held[2], held[3], np.zeros(len(held[0]), bool))], ["digit", "doc_id", "place", "again"])
+
+    return runs.sort(*SORTED).mapInArrow(scan, "digit long, doc_id long, place long, again boolean")
+
+
+def _take_apart(docs: DataFrame, runs: DataFrame, split: Callable[[bytes, int, int], Iterator[tuple[int, int, int]]]) -> DataFrame:
+    """What ``split`` makes of the text, digit and place of every run still open: digits, and a place."""
+    #: A left join, like that of the removal, lets Spark shuffle the texts once for all passes.
+    opened = runs.where("not again").groupBy("doc_id").agg(F.collect_list(F.struct("digit", "place")).alias("runs"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for digit, doc_id, start, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                n = len(data) - length + 1
-                hashes = [xxhash.xxh3_64_intdigest(data[a : a + length]) for a in range(n)]
-                places = np.arange(start, start + n, dtype=np.int32)
-                found.append((np.full(n, digit), _signed(hashes), np.full(n, doc_id), places))
-            yield from _one_batch(found, ["digit", "window", "doc_id", "start"])
+            for doc_id, text, runs in zip(*batch.columns, strict=True):
+                if runs.is_valid:
+                    data = (text.as_py() or "").encode()
+                    digits, places = (runs.values.field(i).to_pylist() for i in range(2))
+                    parts = [part for digit, place in zip(digits, places, strict=True) for part in split(data, digit, place)]
+                    digit, run, place = zip(*parts, strict=True)
+                    found.append((_signed(digit), _signed(run), np.full(len(place), doc_id.as_py()), np.array(place, np.int64)))
+            yield from _one_batch(found, SORTED)
+
+    return docs.select("doc_id", "text").join(opened, "doc_id", "left").mapInArrow(scan, SORTED_SCHEMA)
 
-    return runs.select("digit", "doc_id", "start", "data").mapInArrow(scan, "digit long, window long, doc_id long, start int")
+
+def _blocks_of(length: int) -> Callable[[bytes, int, int], Iterator[tuple[int, int, int]]]:
+    """Cut a run into blocks, counted from its minimizer, so that equal windows fall in the same block.
+
+    A block's first digit is what all its windows have in common, those
+    included that lie beyond the run's ends.
+    """
+
+    def split(data: bytes, digit: int, place: int) -> Iterator[tuple[int, int, int]]:
+        start, more = divmod(place, length)
+        last = start + more
+        hashes = _short_hashes(np.frombuffer(data, np.uint8, more + length, start)).view(np.int64)
+        top = start + int((hashes == digit).argmax())
+        top -= (top - last) // BLOCK * BLOCK
+        while top >= start:
+            a, b = max(top - BLOCK + 1, start), min(top, last)
+            core = xxhash.xxh3_64_intdigest(data[top : top - BLOCK + 1 + length])
+            yield core, xxhash.xxh3_64_intdigest(data[a : b + length]), a * length + b - a
+            top -= BLOCK
+
+    return split
+
+
+def _windows_of(length: int) -> Callable[[bytes, int, int], Iterator[tuple[int, int, int]]]:
+    """Cut a block into its windows, which have one digit."""
+
+    def split(data: bytes, digit: int, place: int) -> Iterator[tuple[int, int, int]]:
+        start, more = divmod(place, length)
+        for a in range(start, start + more + 1):
+            yield 0, xxhash.xxh3_64_intdigest(data[a : a + length]), a * length
+
+    return split
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -145,29 +195,16 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     Earlier is in a document with a smaller ``doc_id``, or before in the same.
     Overlapping occurrences count.  Spans may touch or overlap.
     """
-    runs = _runs(docs, length)
-    met = runs.groupBy("digit").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("unlike"))
-    runs = materialize(runs.join(met.where("n > 1").drop("n"), "digit"), "repeated-runs")
-    firsts = runs.groupBy("digit", "run").agg(
-        F.min(F.struct("doc_id", "start", "stop")).alias("first"), F.count("*").alias("n"), F.first("unlike").alias("open")
-    )
-    firsts = materialize(firsts, "distinct-runs")
-    later = runs.join(firsts.where("n > 1").select("digit", "run", "first"), ["digit", "run"]).where(
-        F.struct("doc_id", "start", "stop") != F.col("first")
-    )
-
-    open_runs = materialize(_open_runs(docs, firsts.where("open").select("digit", "first.*"), length), "open-runs")
-    sides = open_runs.select("digit", "doc_id", "start", F.explode("sides").alias("side"))
-    shared = sides.groupBy("digit", "side").agg(F.count("*").alias("n")).where("n > 1")
-    likely = sides.join(shared, ["digit", "side"], "left_semi").select("digit", "doc_id", "start").distinct()
-    windows = _windows(open_runs.join(likely, ["digit", "doc_id", "start"], "left_semi"), length)
-    order = Window.partitionBy("digit", "window").orderBy("doc_id", "start")
-    repeated = windows.withColumn("nth", F.row_number().over(order)).where("nth > 1")
-
-    spans = later.select("doc_id", "start", F.col("stop") + length - 1).union(
-        repeated.select("doc_id", "start", F.col("start") + length)
-    )
-    return spans.toDF("doc_id", "start", "stop").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    runs = materialize(_sort_out(_runs(docs, length)), "repeated-runs")
+    blocks = _sort_out(_take_apart(docs, runs, _blocks_of(length)))
+    windows = _take_apart(docs, blocks, _windows_of(length))
+    nth = F.rank().over(Window.partitionBy("run").orderBy("doc_id", "place"))
+    repeated = windows.select("run", "doc_id", "place").withColumn("nth", nth).where("nth > 1")
+
+    places = runs.where("again").select("doc_id", "place").union(blocks.where("again").select("doc_id", "place"))
+    start = F.floor(F.col("place") / length)
+    span = F.struct(start.alias("start"), (start + F.col("place") % length + length).alias("stop"))
+    return places.union(repeated.select("doc_id", "place")).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
 def merged_spans(spans: list[tuple[int, int]] | np.ndarray) -> list[tuple[int, int]]:
@@ -191,7 +228,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     new = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     docs = docs.drop(*new)
-    spans = repeated_spans(docs.where("doc_id is not null"), length).withColumnRenamed("spans", "_spans")
+    spans = repeated_spans(docs, length).withColumnRenamed("spans", "_spans")
     names = docs.columns
     schema = docs.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in new.items()]).schema
 
