@@ -144,6 +144,37 @@ def crash_label_columns(drop: Column, crash_below: float = -3.0, severe_below: f
     }
 
 
+def alert_outcomes(metrics: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """How often a crash followed, per divergence type and risk level, against all days.
+
+    Only days with ``horizon`` later rows in their series count: the outcome of
+    the others is not complete.  ``lift`` is null when no crash followed at all.
+    """
+    later = F.count(F.lit(1)).over(series_window("day").rowsBetween(1, horizon))
+    days = metrics.withColumns({"_later": later, "max_future_drop": forward_drop_column(horizon=horizon)})
+    days = days.where(F.col("_later") == horizon).withColumns(crash_label_columns(F.col("max_future_drop")))
+    groups = days.groupBy("divergence_type", "risk_level").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("did_crash").alias("crash_days"),
+        F.count_if(F.col("crash_severity") == "severe").alias("severe_days"),
+        F.sum(F.col("max_future_drop").cast("decimal(30,8)")).cast("double").alias("_drop"),
+    )
+    #: One row per type and level, so this window holds a few dozen rows whatever the input.
+    everything = Window.partitionBy()
+    usual = F.sum("crash_days").over(everything) / F.sum("days").over(everything)
+    rate = F.col("crash_days") / F.col("days")
+    return groups.withColumn("_usual", usual).select(
+        "divergence_type",
+        "risk_level",
+        "days",
+        "crash_days",
+        "severe_days",
+        rate.alias("crash_rate"),
+        (F.col("_drop") / F.col("days")).alias("mean_future_drop"),
+        F.when(F.col("_usual") > 0, rate / F.col("_usual")).alias("lift"),
+    )
+
+
 def same_day_label(metrics: DataFrame, drop_below: float = -2.0) -> DataFrame:
     """The alternative label: a same-day return below ``drop_below`` percent."""
     return metrics.select("series_id", "day", (F.col("market_return") < drop_below).alias("did_crash"))

@@ -73,6 +73,27 @@ def anomaly_score(signals: DataFrame, calibrated: bool = True, t: sc.Thresholds
     )
 
 
+def compare_thresholds(signals: DataFrame, t: sc.Thresholds = sc.FIXED) -> DataFrame:
+    """Score each day with its own thresholds, and once more with ``full_high`` and ``full_low``."""
+    S, R, V = _srv()
+    own = sc.score_columns(S, R, V, F.col("sentiment_high"), F.col("sentiment_low"), t)
+    full = sc.score_columns(S, R, V, F.col("full_high"), F.col("full_low"), t)
+    scores = ["anomaly_score", "is_anomaly", "risk_level", "divergence_type", "divergence_magnitude"]
+    return signals.select(
+        "series_id",
+        "day",
+        "sentiment",
+        "market_return",
+        "vix",
+        "sentiment_high",
+        "sentiment_low",
+        *[own[name].alias(name) for name in scores],
+        "full_high",
+        "full_low",
+        full["anomaly_score"].alias("full_score"),
+    )
+
+
 def anomaly_rows(scored: DataFrame) -> DataFrame:
     """The anomalous days (score at least 50), columns unchanged except the flag."""
     return scored.where(F.col("is_anomaly")).drop("is_anomaly")

@@ -46,6 +46,41 @@ def daily_sentiment(articles: DataFrame) -> DataFrame:
     )
 
 
+def anomaly_themes(anomalies: DataFrame, articles: DataFrame) -> DataFrame:
+    """The themes of each anomalous day's economic articles, with their tone that day and usually.
+
+    Articles are counted per day and theme first; the usual tone adds up those
+    counts, at most one per calendar day, so no frequent theme gathers its
+    articles in one task.
+    """
+    tones = economic_tones(articles, "themes").where(F.col("tone_exact").isNotNull())
+    names = F.transform(F.split("themes", ";"), lambda part: F.btrim(F.split_part(part, F.lit(","), F.lit(1)), F.lit(" \t\r\n\f\v")))
+    themes = F.array_distinct(F.filter(names, lambda name: name != ""))
+    totals = tones.groupBy("series_id", "day").agg(F.count(F.lit(1)).alias("_all"))
+    per_day = (
+        tones.select("series_id", "day", "tone_exact", F.explode(themes).alias("theme"))
+        .groupBy("series_id", "day", "theme")
+        .agg(F.count(F.lit(1)).alias("articles"), F.sum("tone_exact").alias("_total"))
+    )
+    always = Window.partitionBy("series_id", "theme")
+    usual = F.sum("_total").over(always).cast("double") / F.sum("articles").over(always)
+    return (
+        per_day.withColumn("usual_tone", usual)
+        .join(anomalies.select("series_id", "day", "divergence_type"), ["series_id", "day"])
+        .join(totals, ["series_id", "day"])
+        .select(
+            "series_id",
+            "day",
+            "theme",
+            "divergence_type",
+            "articles",
+            (F.col("articles") / F.col("_all")).alias("article_share"),
+            (F.col("_total").cast("double") / F.col("articles")).alias("mean_tone"),
+            "usual_tone",
+        )
+    )
+
+
 def low_confidence_days(daily: DataFrame, min_articles: int = MIN_ARTICLES) -> DataFrame:
     """Per series: days with a sentiment row, and those resting on too few or no parsed tones."""
     low = (F.col("article_count") < min_articles) | (F.col("parsed_count") == 0)

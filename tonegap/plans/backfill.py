@@ -53,14 +53,15 @@ def sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.sentiment_distribution(daily_sentiment(spark, tables_dir))
 
 
-def _thresholds(spark: SparkSession, tables_dir: str, daily: DataFrame) -> DataFrame:
+def thresholds_from(spark: SparkSession, tables_dir: str, daily: DataFrame) -> DataFrame:
+    """Per-series news thresholds from a given daily sentiment table."""
     instruments = read_table(spark, tables_dir, "instruments")
     return sentiment.calibrate_thresholds(instruments, sentiment.sentiment_distribution(daily))
 
 
-def calibrate_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def calibratethresholds_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-series news thresholds from the whole sentiment history."""
-    return _thresholds(spark, tables_dir, daily_sentiment(spark, tables_dir))
+    return thresholds_from(spark, tables_dir, daily_sentiment(spark, tables_dir))
 
 
 def weekday_calendar(
@@ -125,7 +126,7 @@ def signals_from(
         daily,
         read_price_bars(spark, tables_dir, start_day, end_day),
         read_volatility(spark, tables_dir),
-        _thresholds(spark, tables_dir, daily),
+        thresholds_from(spark, tables_dir, daily),
     )
 
 
@@ -161,6 +162,11 @@ def anomaly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.anomaly_rows(anomaly_score(spark, tables_dir))
 
 
+def anomaly_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which themes did the articles of each anomalous day carry, and how did their tone differ from usual?"""
+    return sentiment.anomaly_themes(anomaly_rows(spark, tables_dir), read_table(spark, tables_dir, "news_articles"))
+
+
 def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored days in series and date order."""
     return scoring.ordered_series(anomaly_score(spark, tables_dir))

@@ -8,6 +8,8 @@ again over the same folder therefore ends in the same state as one clean run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,20 +84,31 @@ def run_backfill(
     lake_dir: str,
     generator: Generator | None = None,
     min_articles: int = sentiment.MIN_ARTICLES,
+    start_day: dt.date = backfill.START_DAY,
+    end_day: dt.date = backfill.END_DAY,
 ) -> DataFrame:
-    """The whole backfill into ``lake_dir``; returns the daily-metrics store afterwards.
+    """The backfill of a day range into ``lake_dir``; returns the daily-metrics store afterwards.
 
     Layout: ``bronze/``, ``store/``, ``events/``, ``silver/`` and
     ``reports/``.  The store is seeded from the existing write log on the first
     run only; later runs read what earlier runs stored.
     """
     daily = backfill.shared_daily_sentiment(spark, tables_dir)
-    signals = materialize(backfill.signals_from(spark, tables_dir, daily), "signals")
+    signals = materialize(backfill.signals_from(spark, tables_dir, daily, start_day, end_day), "signals")
     scored = materialize(scoring.anomaly_score(signals), "scored-days")
 
     records = bronze.daily_records(signals, read_table(spark, tables_dir, "instruments"))
     bronze.write_bronze_daily(records, f"{lake_dir}/bronze")
+    return _store_scored_days(spark, tables_dir, lake_dir, scored, sentiment.low_confidence_days(daily, min_articles), generator)
+
 
+def _store_scored_days(
+    spark: SparkSession, tables_dir: str, lake_dir: str, scored: DataFrame, low: DataFrame, generator: Generator | None
+) -> DataFrame:
+    """Insert scored days, store the events of new anomalies and report; returns the store.
+
+    Days that are not in ``scored`` stay as they are.
+    """
     store = MetricsStore(spark, f"{lake_dir}/store")
     if not store.is_seeded():
         store.seed(_initial_store(spark, tables_dir))
@@ -112,7 +125,6 @@ def run_backfill(
     events.write_silver(rows, f"{lake_dir}/silver", batch)
     table.append(rows, batch)
 
-    low = sentiment.low_confidence_days(daily, min_articles)
     low.write.mode("overwrite").parquet(f"{lake_dir}/reports/low_confidence_days")
     reports.backfill_summary(scored, low).write.mode("overwrite").parquet(f"{lake_dir}/reports/backfill_summary")
     return store.state()
@@ -123,6 +135,38 @@ def backfill_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_backfill(spark, tables_dir, new_work_dir(spark, "backfill"))
 
 
+def run_calibrated_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    lake_dir: str,
+    start_day: dt.date = backfill.START_DAY,
+    end_day: dt.date = backfill.END_DAY,
+    generator: Generator | None = None,
+) -> DataFrame:
+    """Backfill a day range with thresholds from that range's news alone.
+
+    Returns each day's score, and beside it the thresholds of the whole history
+    with the score they give.  Only the range's own score is stored.
+    """
+    every_day = backfill.shared_daily_sentiment(spark, tables_dir)
+    daily = every_day.where(F.col("day").between(F.lit(start_day), F.lit(end_day)))
+    full = backfill.thresholds_from(spark, tables_dir, every_day).select(
+        "series_id", F.col("sentiment_high").alias("full_high"), F.col("sentiment_low").alias("full_low")
+    )
+    signals = backfill.signals_from(spark, tables_dir, daily, start_day, end_day).join(full, "series_id")
+    compared = materialize(scoring.compare_thresholds(signals), "compared-days")
+    scored = compared.drop("sentiment_high", "sentiment_low", "full_high", "full_low", "full_score")
+    _store_scored_days(spark, tables_dir, lake_dir, scored, sentiment.low_confidence_days(daily), generator)
+    return compared
+
+
+def calibrated_backfill_in_range(
+    spark: SparkSession, tables_dir: str, start_day: dt.date = backfill.START_DAY, end_day: dt.date = backfill.END_DAY
+) -> DataFrame:
+    """How would the scores of a day range differ, had only that range's news set the thresholds?"""
+    return run_calibrated_backfill(spark, tables_dir, new_work_dir(spark, "range-backfill"), start_day, end_day)
+
+
 def merge_backfill_and_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One event history from the backfill and live writers under one schema."""
     b = write_backfill_events(spark, tables_dir).select(

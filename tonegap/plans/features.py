@@ -161,3 +161,8 @@ def read_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in, out and dropped by the feature job, with class totals."""
     return feat.dataset_summary(store_state(spark, tables_dir))
+
+
+def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often did a crash follow each kind of alert within the next seven stored days?"""
+    return feat.alert_outcomes(store_state(spark, tables_dir))

@@ -96,9 +96,8 @@ def upsert_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_events_of(scored: DataFrame, generator=None) -> DataFrame:
     anomalies = scored.where(F.col("anomaly_score") >= 50)
-    explained = explain.explain_anomalies(
-        anomalies, generator, keys=("series_id", "tick_ts"), explain_levels=("HIGH", "MEDIUM")
-    )
+    named = anomalies.withColumnRenamed("ml_crash_probability", "crash_probability")
+    explained = explain.explain_live_anomalies(named, generator)
     joined = anomalies.join(explained.select("series_id", "tick_ts", "explanation"), ["series_id", "tick_ts"])
     return events.live_events(joined)
 
@@ -119,6 +118,18 @@ def write_live_events(spark: SparkSession, tables_dir: str, model: PipelineModel
     return table.read()
 
 
+def explain_live_anomalies(spark: SparkSession, tables_dir: str, generator=None) -> DataFrame:
+    """Plain-language explanation of each anomalous tick, by a crash model trained from the stored history.
+
+    The result is written once, so the generator sees every prompt once.
+    """
+    model = ml.train_crash_model(training.materialized_gold(spark, tables_dir))
+    scored = score_with_model(_serving(spark, tables_dir), model)
+    known = F.when(F.col("has_features"), F.col("crash_probability"))
+    anomalies = scored.withColumn("crash_probability", known).where(F.col("anomaly_score") >= 50)
+    return materialize(explain.explain_live_anomalies(anomalies, generator), "live-explanations")
+
+
 def tick_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct tick: the newest archive's sentiment, the payload's return and close, and volatility."""
     tk = ticks(spark, tables_dir).select("series_id", "tick_ts")

@@ -58,8 +58,8 @@ def article_tone(articles: DataFrame) -> DataFrame:
     )
 
 
-def economic_tones(articles: DataFrame) -> DataFrame:
-    """Distinct economic articles (backfill rule) with day and exact decimal tone.
+def economic_tones(articles: DataFrame, *others: str) -> DataFrame:
+    """Distinct economic articles (backfill rule) with day, exact decimal tone and the ``others`` columns.
 
     The theme filter runs before the de-duplication shuffle, and only the four
     needed columns cross it.  Copies are identical, so filtering first is safe.
@@ -71,6 +71,7 @@ def economic_tones(articles: DataFrame) -> DataFrame:
             "series_id",
             compact_day_to_date(F.col("gkg_date").cast("string")).alias("day"),
             parse_decimal(first_field(F.col("v2tone"))).alias("tone_exact"),
+            *others,
         )
         .dropDuplicates(["record_id"])
     )
