@@ -75,3 +75,15 @@ def test_auc_matches_pairs(spark):
 def test_auc_null_without_a_class(spark):
     df = spark.createDataFrame([(1, 0.3), (1, 0.9)], "actual int, probability double")
     assert ev.roc_auc(df).first().auc is None
+
+
+def test_auc_of_groups_counts_pairs(spark):
+    rng = random.Random(8)
+    rows = [(g, rng.randint(0, 1) if g else 0, rng.choice([0.0, 0.2, 0.2001, 0.7, 1.0, rng.random()])) for g in (0, 1, 2) for _ in range(150)]
+    df = spark.createDataFrame(rows, "g int, actual int, probability double")
+    found = {r.g: r.auc for r in ev.auc_of_groups(df, ["g"], buckets=8).collect()}
+    assert found[0] is None
+    for g in (1, 2):
+        crashes, normal = ([p for h, a, p in rows if h == g and a == label] for label in (1, 0))
+        won = sum((p > n) + (p == n) / 2 for p in crashes for n in normal)
+        assert found[g] == pytest.approx(won / len(crashes) / len(normal), abs=1e-12)

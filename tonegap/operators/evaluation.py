@@ -138,6 +138,35 @@ def roc_auc(scored: DataFrame, actual: str = "actual", score: str = "probability
     )
 
 
+def auc_of_groups(
+    scored: DataFrame, keys: list[str], score: str = "probability", actual: str = "actual", buckets: int = 1024
+) -> DataFrame:
+    """``keys`` and ``auc``: exact ROC AUC of each group, for scores between 0 and 1; null when a class is empty.
+
+    As in ``roc_auc``, negatives below a score are counted within its bucket
+    and then across the buckets, but all groups go through in one pass.
+    """
+    s = F.col(score)
+    values = scored.where(s.isNotNull()).groupBy(*keys, s.alias("_s")).agg(
+        F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) == 0).alias("_neg")
+    )
+    values = values.withColumn("_b", F.floor(F.col("_s") * buckets))
+
+    def below(*window_keys: str, order: str) -> Column:
+        window = Window.partitionBy(*window_keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_neg").over(window), F.lit(0))
+
+    def twice_won(lower: Column) -> Column:
+        return F.col("_pos").cast("decimal(18,0)") * (2 * lower).cast("decimal(19,0)")
+
+    ties = F.col("_pos").cast("decimal(18,0)") * F.col("_neg").cast("decimal(19,0)")
+    values = values.withColumn("_won", twice_won(below(*keys, "_b", order="_s")) + ties)
+    totals = values.groupBy(*keys, "_b").agg(*[F.sum(c).alias(c) for c in ("_won", "_pos", "_neg")])
+    totals = totals.withColumn("_won", F.col("_won") + twice_won(below(*keys, order="_b")))
+    pairs = F.sum("_pos").cast("double") * F.sum("_neg").cast("double")
+    return totals.groupBy(*keys).agg(F.when(pairs > 0, F.sum("_won").cast("double") / (2 * pairs)).alias("auc"))
+
+
 def _with_quantile_bucket(values: DataFrame, col: str, out: str, buckets: int) -> DataFrame:
     """Add ``out``: the bucket of ``col`` between approximate quantile edges of its values.
 

@@ -113,6 +113,32 @@ def predict_crash(model: PipelineModel, rows: DataFrame, label: str = "did_crash
     )
 
 
+def probabilities_by_round(model: PipelineModel, rows: DataFrame, label: str = "did_crash") -> DataFrame:
+    """``split``, ``actual``, ``round`` and the crash ``probability`` that the model gave each row after that round.
+
+    A boosted model's margin is the weighted sum of its trees, so its earlier
+    states follow from the trees' own outputs.
+    """
+    booster = model.stages[-1]
+    final = vector_to_array(F.col("probability")).getItem(1)
+    scored = model.transform(rows).select("split", F.col(label).cast("int").alias("actual"), "features_vec", final.alias("final"))
+    for number, tree in enumerate(booster.trees):
+        scored = tree.setFeaturesCol("features_vec").setPredictionCol(f"tree{number}").transform(scored)
+    outputs = F.array(*[F.col(f"tree{number}") * weight for number, weight in enumerate(booster.treeWeights)])
+    none = F.array().cast("array<double>")
+    margins = F.aggregate(
+        outputs, none, lambda sums, x: F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + x))
+    )
+    each = scored.select("split", "actual", "final", F.posexplode(margins).alias("before", "margin"))
+    last = F.col("before") == len(booster.treeWeights) - 1
+    return each.select(
+        "split",
+        "actual",
+        (F.col("before") + 1).alias("round"),
+        F.when(last, F.col("final")).otherwise(1 / (1 + F.exp(-2 * F.col("margin")))).alias("probability"),
+    )
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 

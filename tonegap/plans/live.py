@@ -70,8 +70,7 @@ def read_news_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean economic tone of each landed archive."""
     archives = read_table(spark, tables_dir, "news_archives")
-    lines = materialize(news.read_news_archives(archives), "archive-lines")
-    return sentiment.snapshot_sentiment(archives, lines)
+    return sentiment.snapshot_sentiment(archives, news.read_news_archives(archives))
 
 
 def write_bronze_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,12 +130,18 @@ def explain_live_anomalies(spark: SparkSession, tables_dir: str, generator=None)
 
 
 def tick_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per distinct tick: the newest archive's sentiment, the payload's return and close, and volatility."""
+    """Per distinct tick: the newest archive's sentiment, the payload's return and close, and volatility.
+
+    Archives are chosen by name and time first, and only those chosen are decoded.
+    """
     tk = ticks(spark, tables_dir).select("series_id", "tick_ts")
     archives = read_table(spark, tables_dir, "news_archives")
-    lines = materialize(news.read_news_archives(archives), "archive-lines")
-    snap = sentiment.snapshot_sentiment(archives, lines)
-    sent = lv.latest_archive_sentiment(tk.select("tick_ts").distinct(), snap)
+    undecoded = archives.select("archive_name", "published_at", F.lit(None).cast("double").alias("sentiment"))
+    newest = lv.latest_archive_sentiment(tk.select("tick_ts").distinct(), undecoded)
+    chosen = materialize(newest.select("tick_ts", "archive_name"), "chosen-archives")
+    used = archives.join(chosen.select("archive_name").distinct(), "archive_name", "left_semi")
+    snap = sentiment.snapshot_sentiment(used, news.read_news_archives(used))
+    sent = chosen.join(snap.select("archive_name", "sentiment"), "archive_name", "left")
     pay = lv.payload_for_ticks(tk, latest_return(spark, tables_dir))
     vol = market.read_volatility(read_table(spark, tables_dir, "vol_observations"))
     vix = lv.latest_volatility(tk, vol)

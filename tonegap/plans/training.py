@@ -43,20 +43,20 @@ def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded 80/20 split with exact per-class test quotas."""
-    return splits.stratified_split(features.gold_rows(spark, tables_dir)).select(
+    return splits.stratified_split(materialized_gold(spark, tables_dir)).select(
         "series_id", "date", LABEL, "split"
     )
 
 
 def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training negatives over training positives."""
-    split = splits.stratified_split(features.gold_rows(spark, tables_dir))
+    split = splits.stratified_split(materialized_gold(spark, tables_dir))
     return ml.class_weights(split.where(F.col("split") == "train"))
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share per class, overall and per split."""
-    return split_label_distribution(splits.stratified_split(features.gold_rows(spark, tables_dir)))
+    return split_label_distribution(splits.stratified_split(materialized_gold(spark, tables_dir)))
 
 
 def split_label_distribution(rows: DataFrame) -> DataFrame:
@@ -138,6 +138,35 @@ def predict_crash(spark: SparkSession, tables_dir: str, params: ml.BoostingParam
     return scored
 
 
+def training_progress(
+    spark: SparkSession, tables_dir: str, params: ml.BoostingParams = ml.BoostingParams()
+) -> DataFrame:
+    """How well did the crash model rank its train and validation rows after each boosting round?
+
+    Both areas under the curve are null where the train rows lack a class, as
+    no model can be fitted then.
+    """
+    gold = materialize(splits.stratified_split(materialized_gold(spark, tables_dir)), "gold-split")
+    return progress_of_split(gold, new_work_dir(spark, "crash-model"), params)
+
+
+def progress_of_split(gold: DataFrame, model_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
+    """Fit on the ``train`` rows of ``gold``, save the model and rate it per round, with the ``test`` rows as validation."""
+    rounds = gold.sparkSession.range(1, params.rounds + 1).select(F.col("id").cast("int").alias("round"))
+    train = gold.where("split = 'train'")
+    if train.select(LABEL).distinct().count() < 2:
+        missing = F.lit(None).cast("double")
+        return rounds.select("round", missing.alias("train_auc"), missing.alias("validation_auc"))
+    ml.save_model(ml.train_crash_model(train, params), model_dir)
+    scored = ml.probabilities_by_round(ml.load_model(model_dir), gold)
+    aucs = ev.auc_of_groups(scored, ["split", "round"])
+    by_round = aucs.groupBy("round").agg(
+        F.max(F.when(F.col("split") == "train", F.col("auc"))).alias("train_auc"),
+        F.max(F.when(F.col("split") == "test", F.col("auc"))).alias("validation_auc"),
+    )
+    return rounds.join(by_round, "round", "left")
+
+
 def _test_metrics(scored: DataFrame) -> DataFrame:
     """One row: test rows, positives, confusion counts, rates and exact AUC."""
     preds = scored.select(
@@ -187,7 +216,7 @@ def train_evaluate_crash_model(
     sample predictions) are written next to the model.
     """
     work = new_work_dir(spark, "training")
-    gold = features.build_gold(spark, tables_dir, f"{work}/gold")
+    gold = features.build_gold(spark, tables_dir, f"{work}/gold", partition_by_date=False)
     split_rows = materialize(splits.stratified_split(gold), "gold-split")
     _, scored = _train_and_score(spark, split_rows, params, f"{work}/model")
     scored = materialize(scored, "test-scores")
@@ -211,6 +240,6 @@ def train_evaluate_crash_model(
 def export_training_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headerless train and test CSVs with the label first, read back."""
     path = new_work_dir(spark, "training-csv")
-    rows = splits.stratified_split(features.gold_rows(spark, tables_dir))
+    rows = materialize(splits.stratified_split(materialized_gold(spark, tables_dir)), "gold-split")
     gold_sink.export_training_csv(rows, path)
     return gold_sink.read_training_csv(spark, path)
