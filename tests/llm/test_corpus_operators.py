@@ -120,6 +120,13 @@ def test_repeated_windows_go_as_in_a_plain_scan(docs, texts):
         assert found[doc_id].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_repeats_are_marked_once_for_all_readings(docs, capsys):
+    """Marks differ where tasks begin elsewhere, so no sorting pass may be left to run again for each reading."""
+    repeats.repeated_spans(docs).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "rangepartitioning" not in plan
+
+
 def test_secrets_are_found_and_masked(spark):
     digits = hashlib.sha256(b"made up").hexdigest()  # credentials here are made up for the test
     random_text = "Zk3+Qx9/bT7wLm2VrY8uHc5NfJ1sGd4P"

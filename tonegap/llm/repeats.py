@@ -195,8 +195,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     Earlier is in a document with a smaller ``doc_id``, or before in the same.
     Overlapping occurrences count.  Spans may touch or overlap.
     """
+    #: Written out, as the marks depend on where tasks begin and each table is read twice.
     runs = materialize(_sort_out(_runs(docs, length)), "repeated-runs")
-    blocks = _sort_out(_take_apart(docs, runs, _blocks_of(length)))
+    blocks = materialize(_sort_out(_take_apart(docs, runs, _blocks_of(length))), "repeated-blocks")
     windows = _take_apart(docs, blocks, _windows_of(length))
     nth = F.rank().over(Window.partitionBy("run").orderBy("doc_id", "place"))
     repeated = windows.select("run", "doc_id", "place").withColumn("nth", nth).where("nth > 1")
