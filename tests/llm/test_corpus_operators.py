@@ -195,3 +195,30 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert (found["a"].errors, found["b"].errors, found["p"].errors) == (["x: not integer"], [], ["unknown tool"])
     assert found["a"].record == '{"arguments":{"x":"no"},"name":"add","result":{"a":2,"z":1}}'
     assert found["lost"].errors == ["no call"] and len(found) == 5
+
+
+def test_tool_calls_that_share_an_id_or_have_none_all_stay(spark):
+    def call(call_id, x):
+        return f'{{"id":{call_id},"name":"add","arguments":{{"x":{x}}}}}'
+
+    rows = [  # conversations made up for the test
+        (1, 0, "assistant", f'{{"tool_calls":[{call('"c"', 1)}]}}'), (1, 0, "assistant", f'{{"tool_calls":[{call('"c"', 1)}]}}'),
+        (1, 1, "tool", '{"tool_call_id":"c","content":10}'),
+        (1, 2, "assistant", f'{{"tool_calls":[{call('"c"', '"$c"')},{call("null", 5)}]}}'),
+        (1, 3, "tool", '{"tool_call_id":"c","content":20}'), (1, 4, "tool", '{"tool_call_id":"c","content":21}'),
+        (1, 5, "tool", '{"content":30}'),
+        (2, 0, "assistant", f'{{"tool_calls":[{call('"c"', 7)}]}}'), (2, 0, "assistant", f'{{"tool_calls":[{call('"c"', 8)}]}}'),
+        (2, 1, "tool", '{"tool_call_id":"c","content":70}'), (2, 2, "tool", '{"tool_call_id":"c","content":80}'),
+    ]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tools = spark.createDataFrame([("add", "x", "integer", True)], "name string, parameter string, type string, required boolean")
+    found = [(r.conv_id, r.turn, r.result_turn, r.step, r.errors, r.record) for r in tool_calls.link_tool_calls(messages, tools).collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, 0, 1, 0, [], '{"arguments":{"x":1},"name":"add","result":10}'),
+        (1, 2, 3, 1, [], '{"arguments":{"x":"$c"},"name":"add","result":20}'),
+        (1, 2, 4, 1, [], '{"arguments":{"x":"$c"},"name":"add","result":21}'),
+        (1, 2, None, 0, ["no id"], '{"arguments":{"x":5},"name":"add"}'),
+        (1, None, 5, None, ["no call"], '{"result":30}'),
+        (2, 0, 1, 0, [], '{"arguments":{"x":7},"name":"add","result":70}'),
+        (2, 0, 2, 0, [], '{"arguments":{"x":8},"name":"add","result":80}'),
+    ], key=str)

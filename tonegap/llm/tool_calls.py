@@ -4,11 +4,14 @@ A call may use the result of another by naming it as ``"$<call id>"`` in its
 arguments, and then comes after it.  Arguments are checked against the
 declared parameters of the tool, and all JSON is written in canonical form:
 sorted keys, no white space.  All steps are DataFrame functions.
+
+Call ids need to be unique only within a turn.  Where a conversation uses one
+again, results and arguments that name it mean the latest call before them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegap.sinks.tables import materialize
@@ -28,25 +31,69 @@ _KEYS = ["conv_id", "call_id"]
 
 
 def read_calls(messages: DataFrame) -> DataFrame:
-    """The tool calls in assistant messages, a row each with its ``turn``; of calls alike in ``call_id`` the first."""
+    """The tool calls in assistant messages, a row each with its ``turn``; calls alike in all columns count once."""
     found = messages.where("role = 'assistant'").withColumn("call", F.explode(F.from_json("text", CALLS)["tool_calls"]))
-    calls = found.where("call.id is not null").select(
+    return found.select(
         "conv_id", F.col("call.id").alias("call_id"), "turn", "call.name", F.to_json("call.arguments").alias("arguments")
-    )
-    return _first(calls, ["turn", "name", "arguments"])
+    ).distinct()
 
 
 def read_results(messages: DataFrame) -> DataFrame:
-    """The results in tool messages, a row each; of several for one call the first."""
+    """The results in tool messages, a row each; results alike in all columns count once."""
     parsed = messages.where("role = 'tool'").withColumn("answer", F.from_json("text", RESULT))
-    results = parsed.where("answer.tool_call_id is not null").select(
+    return parsed.where("answer.tool_call_id is not null or answer.content is not null").select(
         "conv_id", F.col("answer.tool_call_id").alias("call_id"), F.col("turn").alias("result_turn"), F.to_json("answer.content").alias("result")
-    )
-    return _first(results, ["result_turn", "result"])
+    ).distinct()
+
+
+def _place(turn: str, missing: int) -> Column:
+    return F.coalesce(F.col(turn).cast("long"), F.lit(missing).cast("long")).alias("at")
+
+
+def _with_call_places(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """``rows`` with ``before`` and ``after``: where the nearest calls with their ``call_id`` stand, seen from ``at``.
+
+    A call at the same place counts as before.
+    """
+    known = calls.where("conv_id is not null and call_id is not null").select(*_KEYS, "at", F.col("at").alias("_call"), F.lit(False).alias("_row"))
+    both = known.unionByName(rows.withColumn("_row", F.lit(True)), allowMissingColumns=True)
+    order = Window.partitionBy(*_KEYS).orderBy("at", "_row")
+    before = F.last("_call", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("_call", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    return both.withColumns({"before": before, "after": after}).where("_row").drop("_call", "_row")
 
 
-def _first(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.groupBy(*_KEYS).agg(F.min(F.struct(*columns)).alias("first")).select(*_KEYS, "first.*")
+def _node(call_id: str, at: str, alone: Column) -> Column:
+    """What tells a call from others in its conversation; calls without an id differ by their arguments."""
+    return F.struct(F.col(call_id).alias("id"), F.col(at).alias("at"), alone.cast("string").alias("alone"))
+
+
+def _needs(calls: DataFrame) -> DataFrame:
+    """The calls that each of ``calls`` names; one that names its own id means an earlier call, if there is any."""
+    named = F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1)))
+    pairs = calls.select("conv_id", "node", F.col("call_id").alias("own"), "at", F.explode(named).alias("call_id"))
+    pairs = pairs.withColumn("at", F.when(F.col("own") == F.col("call_id"), F.col("at") - 1).otherwise(F.col("at")))
+    found = _with_call_places(pairs, calls).withColumn("needed", F.coalesce("before", "after"))
+    return found.select("conv_id", F.col("node").alias("call_id"), _node("call_id", "needed", F.lit(None)).alias("needed_id"))
+
+
+def _with_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``calls`` with the ``results`` that belong to them, and a row for each result without a call.
+
+    Calls of one turn that share an id take its results in turn, and the last
+    of them takes what is left, a row for each.
+    """
+    placed = _with_call_places(results.withColumn("at", _place("result_turn", (1 << 63) - 1)), calls).drop("at", "after")
+    lists = placed.where("before is not null").groupBy(*_KEYS, F.col("before").alias("at")).agg(
+        F.array_sort(F.collect_list(F.struct("result_turn", "result"))).alias("_results")
+    )
+    alike = Window.partitionBy(*_KEYS, "at")
+    nth = F.row_number().over(alike.orderBy("name", "arguments"))
+    numbered = calls.withColumns({"_nth": nth, "_last": F.count("*").over(alike) == nth})
+    own = F.slice("_results", F.col("_nth"), F.when(F.col("_last"), F.lit((1 << 31) - 1)).otherwise(F.lit(1)))
+    joined = numbered.join(lists, [*_KEYS, "at"], "left").withColumn("_result", F.explode_outer(own))
+    linked = joined.select(*calls.columns, "_result.result_turn", "_result.result")
+    return linked.unionByName(placed.where("before is null").drop("before"), allowMissingColumns=True)
 
 
 def call_steps(calls: DataFrame, needs: DataFrame) -> DataFrame:
@@ -108,20 +155,22 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Every tool call of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``) with its result, step and errors.
 
     ``record`` holds name, arguments and result as canonical JSON.  A call
-    without a result has a null one; a result without a call has nulls for the
-    call and the error ``no call``.  Messages that hold no calls or results,
-    null and broken ones included, give no rows.
+    without a result has a null one, a call with several a row for each.  A
+    call without an id has the error ``no id``; a result without a call before
+    it has nulls for the call and the error ``no call``.  Messages that hold no
+    calls or results, null and broken ones included, give no rows.
     """
-    calls = materialize(read_calls(messages), "tool-calls")
-    named = F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"'), F.lit(1))
-    needs = calls.select(*_KEYS, F.explode(named).alias("needed_id"))
-    ordered = with_errors(calls, tools).join(call_steps(calls, needs), _KEYS, "left")
-    linked = ordered.join(read_results(messages), _KEYS, "full_outer")
+    calls = read_calls(messages).withColumn("at", _place("turn", -(1 << 62)))
+    calls = calls.withColumn("node", _node("call_id", "at", F.when(F.col("call_id").isNull(), F.col("arguments"))))
+    calls = materialize(calls, "tool-calls")
+    steps = call_steps(calls.select("conv_id", F.col("node").alias("call_id")), _needs(calls))
+    ordered = with_errors(calls, tools).join(steps.withColumnRenamed("call_id", "node"), ["conv_id", "node"], "left")
+    linked = _with_results(ordered, read_results(messages))
     record = F.to_json(
         F.struct(
             F.expr("try_parse_json(arguments)").alias("arguments"), "name", F.expr("try_parse_json(result)").alias("result")
         )
     )
-    return linked.select(
-        *_KEYS, "step", "turn", "result_turn", F.coalesce("errors", F.array(F.lit("no call"))).alias("errors"), record.alias("record")
-    )
+    no_id = F.when(F.col("call_id").isNull(), F.array(F.lit("no id"))).otherwise(F.expr("cast(array() as array<string>)"))
+    errors = F.coalesce(F.array_sort(F.concat("errors", no_id)), F.array(F.lit("no call")))
+    return linked.select(*_KEYS, "step", "turn", "result_turn", errors.alias("errors"), record.alias("record"))
