@@ -24,15 +24,31 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows alike in ``doc_id`` count once."""
-    groups = simhash.near_duplicates(docs, words_a_shingle=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest id of each group of near copies; those without an id come last.
+
+    Documents are told apart by id and text, so different texts under one id,
+    or under none, all stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words_a_shingle=3)
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    ids = keyed.select("_key", "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = ids.join(groups, "_key").groupBy("component_id").agg(F.min(order)["_key"].alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 100 bytes or more that an earlier text has; split characters go too."""
-    trimmed = repeats.remove_repeats(docs, length=100)
+    """All documents, without the passages of 100 bytes or more that an earlier text has; split characters go too.
+
+    Earlier means a smaller id.  Documents that have none, or share theirs,
+    are placed by a hash of id and text.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared"))
+    placed = docs.join(materialize(shared, "shared-ids"), "doc_id", "left").withColumn("_own_id", F.col("doc_id"))
+    hashed = F.col("doc_id").isNull() | F.col("_shared").isNotNull()
+    placed = placed.withColumn("doc_id", F.when(hashed, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+    trimmed = repeats.remove_repeats(placed.drop("_shared"), length=100).withColumn("doc_id", F.col("_own_id"))
     text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
     return trimmed.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
