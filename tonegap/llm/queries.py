@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegap.llm import chunk_encoding, merkle, nearest, packing, quality, repeats, secrets, simhash, token_files
+from tonegap.llm import chunk_encoding, merkle, minhash, nearest, packing, quality, repeats, secrets, simhash, token_files
 from tonegap.session import new_work_dir
 
 
@@ -43,6 +43,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), words_a_shingle=3)
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share at least 85% of their five-word shingles, and which of each group stays?"""
+    return minhash.similar_documents(_table(spark, tables_dir, "documents"), similarity=0.85, words_a_shingle=5)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document remains once passages of 100 bytes that occur earlier are gone?"""
     trimmed = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=100)
