@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,28 @@ def chunk_edges(text: str, bits: int = 9) -> list[int]:
     return [0, *cuts[cuts < len(text)].tolist(), len(text)]
 
 
+#: About what Python takes for a known word, and for a known chunk besides its characters and ids.
+_WORD_BYTES, _CHUNK_BYTES = 240, 500
+
+
 class ChunkEncoder:
-    """Encodes texts chunk by chunk; known chunks are forgotten when they pass ``most_characters`` in all."""
+    """Encodes texts chunk by chunk.
+
+    Known words and chunks have one bound together, ``most_bytes``.  When a
+    text has taken them beyond it, all are forgotten.
+    """
 
-    def __init__(self, words: WordEncoder, most_characters: int = 24_000_000):
+    def __init__(self, words: WordEncoder, most_bytes: int = 100_000_000):
         self._words = words
-        self._most = most_characters
+        self._most = most_bytes
         self._chunks: dict[str, tuple[str, bytes, str] | None] = {}
-        self._characters = 0
+        self._held = 0
+
+    def _make_room(self) -> None:
+        if self._held + _WORD_BYTES * len(self._words) > self._most:
+            self._chunks.clear()
+            self._words.forget()
+            self._held = 0
 
     def _encode_chunk(self, chunk: str) -> tuple[str, bytes, str] | None:
         """The text before the first word edge, the ids from there to the last edge, and the text after it."""
@@ -58,16 +73,14 @@ class ChunkEncoder:
         return chunk[:start], self._words.encode(chunk[start:last]), chunk[last:]
 
     def encode(self, text: str) -> bytes:
-        if self._characters > self._most:
-            self._chunks.clear()
-            self._characters = 0
+        self._make_room()
         ids, join = [], ""
         edges = chunk_edges(text)
         for start, stop in zip(edges, edges[1:], strict=False):
             chunk = text[start:stop]
             if chunk not in self._chunks:
                 self._chunks[chunk] = self._encode_chunk(chunk)
-                self._characters += len(chunk)
+                self._held += _CHUNK_BYTES + 4 * len(chunk)
             if known := self._chunks[chunk]:
                 head, inner, tail = known
                 ids += [self._words.encode(join + head), inner]
@@ -91,6 +104,11 @@ def _bytes_of_ids(tokenizer_file: str) -> list[bytes]:
     return [bytes(alphabet[c] for c in tokenizer.id_to_token(i) or "") for i in range(size)]
 
 
+def decoded(ids: bytes, known: list[bytes]) -> str:
+    """The text of 32-bit ids; broken characters become U+FFFD."""
+    return b"".join(map(known.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def _with_column(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
     return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
 
@@ -118,7 +136,7 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         known = _bytes_of_ids(tokenizer_file)
         for batch in batches:
             texts = [
-                b"".join(map(known.__getitem__, ids.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace") if ids.is_valid else None
+                decoded(ids.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes(), known) if ids.is_valid else None
                 for ids in batch.column("ids")
             ]
             columns = [batch.column(c) for c in schema.names[:-1]]
@@ -128,12 +146,23 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def encode_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Per document the number of its ids and digests of the ids and of the text decoded from them."""
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), tokenizer_file), tokenizer_file)
-    joined = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(joined, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    """Per document the number of its ids and digests of the ids and of the text decoded from them.
+
+    Null texts count as empty.  Encoding and decoding are one Python step, so
+    a core keeps a single worker and ids never leave it.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, known = _chunk_encoder(tokenizer_file), _bytes_of_ids(tokenizer_file)
+        for batch in batches:
+            sizes, of_ids, of_texts = [], [], []
+            for text in batch.column("text"):
+                ids = encoder.encode(text.as_py() or "")
+                sizes.append(len(ids) // 4)
+                of_ids.append(sha256(",".join(map(str, np.frombuffer(ids, "<u4").tolist())).encode()).hexdigest())
+                of_texts.append(sha256(decoded(ids, known).encode()).hexdigest())
+            columns = [pa.array(sizes, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_texts, pa.string())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema)

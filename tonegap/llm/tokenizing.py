@@ -97,6 +97,13 @@ class WordEncoder:
     def tokenizer(self) -> Tokenizer:
         return self._words.tokenizer
 
+    def __len__(self) -> int:
+        """How many words are known."""
+        return len(self._words)
+
+    def forget(self) -> None:
+        self._words.clear()
+
     def encode(self, text: str) -> bytes:
         if len(self._words) > self._most_words:
             self._words.clear()
