@@ -69,6 +69,18 @@ def test_chunks_encode_and_decode_exactly(docs, texts):
     for row in chunk_encoding.decode_ids(chunk_encoding.encode_texts(docs, BYTE_LEVEL), BYTE_LEVEL).collect():
         assert row.ids == tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
         assert row.decoded == texts[row.doc_id]
+    for row in chunk_encoding.encode_digests(docs, BYTE_LEVEL).collect():
+        ids = tokenizer.encode(texts[row.doc_id], add_special_tokens=False).ids
+        digests = [hashlib.sha256(t.encode()).hexdigest() for t in (",".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))]
+        assert [row.n_tokens, row.ids_sha256, row.decoded_sha256] == [len(ids), *digests]
+    assert chunk_encoding.encode_digests(docs.limit(0), BYTE_LEVEL).count() == 0
+
+
+def test_a_full_encoder_forgets_and_goes_on(texts):
+    tokenizer = Tokenizer.from_file(BYTE_LEVEL)
+    encoder = chunk_encoding.ChunkEncoder(WordEncoder(BYTE_LEVEL), most_bytes=20_000)
+    for text in texts.values():
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_token_files_read_back_in_order(spark, docs, texts, scratch):
@@ -142,6 +154,45 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1] == 'é <secret>" and <secret> end' and masked[2] == rows[1][1] and masked[3] is None
 
 
+def test_ordinary_long_tokens_are_no_secrets_but_random_ones_are(spark):
+    ordinary = """getElementsByTagNameNS /usr/local/lib/python3/site-packages application/x-www-form-urlencoded 20240131T235959Z
+        2024-05-06T12-13-14 internationalization AbstractSingletonProxyFactoryBean MAX_CONNECTION_POOL_SIZE node_modules/react-dom/server
+        convertUtf8ToLatin1String src/main/java/com/example/App x86_64-unknown-linux-gnu en_US/LC_MESSAGES/django image/svg+xml+compressed
+        README-2019-final-version s3/bucket/logs/2023/01/02 isInstanceOfStringOrNull ISO_8859_1_ENCODING =====Contents===== WebGLRenderingContext2D
+        HKEY_LOCAL_MACHINE/Software/Microsoft org/apache/spark/sql/functions the-quick-brown-fox-jumps XMLHttpRequestEventTarget""".split()
+    dice = random.Random(1)  # made-up strings, no real credentials
+    letters = [secrets.ALPHABET[:62], secrets.ALPHABET[:64], secrets.ALPHABET[26:62], "0123456789ABCDEF"]
+    made = ["".join(dice.choice(letters[i % 4]) for _ in range(20 + i % 21)) for i in range(400)]
+    docs = spark.createDataFrame([(i, token, 1, 2) for i, token in enumerate(ordinary + made)], "doc_id long, text string, clean_text int, known_secrets int")
+    corpus = spark.createDataFrame([("some plain words of a text",)] * 30 + [(None,)], "text string")
+    found = secrets.find_secrets(docs, secrets.train_model(secrets.labelled_samples(corpus)))
+    assert found.columns == [*docs.columns, "secrets"]
+    sizes = [len(r.secrets) for r in found.orderBy("doc_id").collect()]
+    assert sum(sizes[: len(ordinary)]) < 0.05 * len(ordinary) and sum(map(bool, sizes[len(ordinary) :])) > 0.95 * len(made)
+
+
+def test_a_secret_that_a_pattern_finds_in_part_is_masked_whole(spark):
+    token = "Qz7Lw2Xk9Vb4Tn8" + "0123456789abcdef01234567" + "Hs3Jf6Pd1Rm5Yc0Wg"  # made up for the test
+    docs = spark.createDataFrame([(1, f"a {token} b {token}"), (2, "x")], "doc_id long, text string")
+    masked = secrets.redact(secrets.find_secrets(docs, secrets.train_model(secrets.labelled_samples(docs))))
+    assert {r.doc_id: r.text for r in masked.collect()} == {1: "a <secret> b <secret>", 2: "x"}
+    assert secrets.find_secrets(docs.limit(0), secrets.train_model(secrets.labelled_samples(docs.limit(0)))).count() == 0
+
+
+def test_pattern_matches_equal_those_of_a_plain_search(spark):
+    """Credentials here are made up for the test."""
+    dice, plain = random.Random(7), {"assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6)}
+    plain |= {"access": (r"(AKIA[A-Z0-9]+)", 20), "hex": (r"([0-9a-f]+)", 24)}
+    parts = ['token="', "Password: ", "api_key=", "AKIA", "AB12CD34EF56GH78", "0123456789abcdef", "é ", " ", "x.y/z", "\n", "secret", "\1"]
+    rows = {i: "".join(dice.choice(parts) for _ in range(dice.randint(0, 60))) for i in range(150)}
+    model = [0.0] * len(secrets.ALPHABET) ** 2
+    found = secrets.find_secrets(spark.createDataFrame(rows.items(), "doc_id long, text string"), model)
+    for row in found.collect():
+        expected = [(m.start(), m.end(), kind) for kind, (p, least) in plain.items() for m in re.finditer(p, rows[row.doc_id]) if len(m[1]) >= least]
+        order = list(plain)
+        assert [(s.start, s.end, s.kind) for s in row.secrets] == sorted(expected, key=lambda x: (x[0], order.index(x[2])))
+
+
 def test_hash_trees_locate_edits(docs, texts):
     rows, ids = {r.doc_id: r for r in merkle.edited_fingerprints(docs).collect()}, list(texts)
     for here, after in zip(ids, ids[1:] + ids[:1], strict=True):

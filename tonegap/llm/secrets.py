@@ -1,8 +1,8 @@
 """Secrets in texts: patterns of known kinds, and random strings told from ordinary words by character models.
 
 Two first-order Markov models give the chance of each character after the one
-before it: one learnt from random strings, one from ordinary identifiers.  A
-long token whose log-likelihood ratio speaks for the random model is reported
+before it: one learnt from random strings, one from ordinary identifiers and
+the corpus's own words.  A long token whose log-likelihood ratio speaks for the random model is reported
 beside the pattern matches.  All steps are DataFrame functions.
 """
 
@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonegap.llm.columns import unused_name
+from tonegap.llm.identifiers import ordinary_identifiers
+
 #: Kinds in their order of report.  Group 2 of a pattern is the secret's value, which needs so many characters.
 PATTERNS = {
     "assign": (r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 6),
@@ -25,13 +29,13 @@ TOKEN = r"()([A-Za-z0-9+/_=-]{16,})"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 #: Log odds that a token must reach: random strings are rare among long tokens.
 LEAST_LOG_ODDS = math.log(10_000)
-#: Documents whose words are the samples of ordinary identifiers, and made random strings of each form.
-SAMPLE_DOCUMENTS = 2_000
+#: Distinct texts whose words are samples of ordinary tokens, and made random strings of each form.
+SAMPLE_TEXTS = 2_000
 SAMPLE_STRINGS = 2_000
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Start, end and value of each leftmost match; ``text`` must not hold the marks U+0001 to U+0003.
+def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column]) -> Column:
+    """Start, end and value of each leftmost match with a ``wanted`` value; ``text`` must not hold the marks U+0001 to U+0003.
 
     Matches are put between marks, and the lengths of what is then split off
     add up to positions in code points.
@@ -42,7 +46,8 @@ def _matches(text: Column, pattern: str) -> Column:
         match = F.substring_index(piece, "\u0002", 1)
         value = F.substring_index(match, "\u0003", -1)
         span = F.struct(so_far["at"].alias("start"), (so_far["at"] + F.length(match) - 1).alias("end"), value.alias("value"))
-        return F.struct((so_far["at"] + F.length(piece) - 2).alias("at"), F.concat(so_far["found"], F.array(span)).alias("found"))
+        found = F.when(wanted(value), F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"])
+        return F.struct((so_far["at"] + F.length(piece) - 2).alias("at"), found.alias("found"))
 
     none = F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")
     start = F.struct(F.length(F.element_at(pieces, 1)).alias("at"), none.alias("found"))
@@ -51,15 +56,25 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``text`` and ``random``: words of a bounded sample of documents, and made strings of three random forms."""
-    numbers = docs.sparkSession.range(SAMPLE_STRINGS)
+    """``text`` and ``random``: ordinary identifiers, words of a bounded sample of texts, and made random strings.
+
+    The sample takes distinct texts, so that one with many copies counts once.
+    Only hashes are sorted to find it.  Words without a vowel are left out, as
+    they may come from random strings.
+    """
+    spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
     letters = F.base64(F.unhex(digest))
     forms = F.array(letters, F.substring(digest, 1, 40), F.upper(F.regexp_replace(letters, "[^A-Za-z0-9]", "")))
-    made = numbers.select(F.explode(forms).alias("text"), F.lit(True).alias("random"))
-    sample = docs.select("text").where("text is not null").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS)
+    made = spark.range(SAMPLE_STRINGS).select(F.explode(forms).alias("text"), F.lit(True).alias("random"))
+    names = spark.createDataFrame([(name,) for name in ordinary_identifiers()], "text string")
+
+    hashed = docs.where("text is not null").select(F.xxhash64("text").alias("hash"), "text")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_TEXTS).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last).cast("long")).groupBy("hash").agg(F.any_value("text").alias("text"))
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z_-]{4,}"), F.lit(0))).alias("text"))
-    return made.union(words.select("text", F.lit(False)))
+    words = words.where(F.col("text").rlike("(?i)[aeiouy]") & (F.length("text") < 40)).distinct()
+    return made.union(names.union(words).select("text", F.lit(False)))
 
 
 def train_model(samples: DataFrame) -> list[float]:
@@ -110,28 +125,32 @@ def find_secrets(docs: DataFrame, model: list[float]) -> DataFrame:
     """``docs`` with ``secrets``: start, number of the kind, end and kind of each, by start and then by kind.
 
     Positions count code points, and ends are exclusive.  Matches of one kind
-    don't overlap.  The kind ``random`` comes last and leaves out what a
-    pattern has found.  Null and empty texts have none.  A column named
-    ``secrets`` is replaced, other columns stay.
+    don't overlap.  The kind ``random`` comes last and leaves out tokens that
+    lie within what a pattern has found; one that reaches beyond it stays.
+    Null and empty texts have none.  A column named ``secrets`` is replaced,
+    all other columns stay.
     """
+    docs = docs.drop("secrets")
+    clean, known, tokens = (unused_name(docs, name) for name in ("clean_text", "known_secrets", "random_tokens"))
     text = F.translate(F.coalesce("text", F.lit("")), "\u0001\u0002\u0003", "\u0004\u0004\u0004")
-    found = docs.drop("secrets").withColumn("_text", text)
-    kinds = [_of_kind(F.col("_text"), number, kind) for number, kind in enumerate(PATTERNS)]
-    found = found.withColumn("_known", F.concat(*kinds)).withColumn("_tokens", _matches(F.col("_text"), TOKEN))
+    found = docs.withColumn(clean, text)
+    kinds = [_of_kind(F.col(clean), number, kind) for number, kind in enumerate(PATTERNS)]
+
+    def is_random(token: Column) -> Column:
+        return token.rlike("[A-Za-z]") & (log_odds(token, model) >= LEAST_LOG_ODDS)
+
+    found = found.withColumn(known, F.concat(*kinds)).withColumn(tokens, _matches(F.col(clean), TOKEN, is_random))
 
     def new(token: Column) -> Column:
-        known = F.exists("_known", lambda x: (x["start"] < token["end"]) & (token["start"] < x["end"]))
-        return ~known & token["value"].rlike("[A-Za-z]") & (log_odds(token["value"], model) >= LEAST_LOG_ODDS)
+        return ~F.exists(known, lambda x: (x["start"] <= token["start"]) & (token["end"] <= x["end"]))
 
-    random = F.transform(F.filter("_tokens", new), lambda x: _secret(x, len(PATTERNS), "random"))
-    secrets = F.array_sort(F.concat("_known", random))
-    return found.withColumn("secrets", secrets).drop("_text", "_known", "_tokens")
+    random = F.transform(F.filter(tokens, new), lambda x: _secret(x, len(PATTERNS), "random"))
+    return found.withColumn("secrets", F.array_sort(F.concat(known, random))).drop(clean, known, tokens)
 
 
 def _of_kind(text: Column, number: int, kind: str) -> Column:
     pattern, least = PATTERNS[kind]
-    long_enough = F.filter(_matches(text, pattern), lambda x: F.length(x["value"]) >= least)
-    return F.transform(long_enough, lambda x: _secret(x, number, kind))
+    return F.transform(_matches(text, pattern, lambda value: F.length(value) >= least), lambda x: _secret(x, number, kind))
 
 
 def _secret(match: Column, number: int, kind: str) -> Column:
@@ -139,19 +158,30 @@ def _secret(match: Column, number: int, kind: str) -> Column:
 
 
 def redact(found: DataFrame, mask: str = "<secret>") -> DataFrame:
-    """``found`` with every secret in ``text`` replaced by ``mask``, and without ``secrets``."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def add(so_far: Column, secret: Column) -> Column:
-        before = F.col("text").substr(so_far["at"] + 1, secret["start"] - so_far["at"])
-        longer = F.when(secret["start"] >= so_far["at"], F.concat(so_far["text"], before, F.lit(mask))).otherwise(so_far["text"])
-        return F.struct(longer.alias("text"), F.greatest(so_far["at"], secret["end"]).alias("at"))
+    """``found`` with every secret in ``text`` replaced by ``mask``, and without ``secrets``.
 
-    def rest(so_far: Column) -> Column:
-        return F.concat(so_far["text"], F.col("text").substr(so_far["at"] + 1, F.length("text")))
-
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, add, rest)).otherwise(F.col("text"))
-    return found.withColumn("text", masked).drop("secrets")
+    Secrets that overlap are masked as one.
+    """
+    spans = unused_name(found, "masked_spans")
+    none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
+
+    def merge(so_far: Column, secret: Column) -> Column:
+        last = F.element_at(so_far, -1)
+        span = F.struct(secret["start"].alias("start"), secret["end"].alias("end"))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], secret["end"]).alias("end"))
+        apart = (F.size(so_far) == 0) | (secret["start"] >= F.try_element_at(so_far, F.lit(-1))["end"])
+        return F.when(apart, F.concat(so_far, F.array(span))).otherwise(F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(longer)))
+
+    merged = found.withColumn(spans, F.aggregate("secrets", none, merge))
+
+    def before(span: Column, number: Column) -> Column:
+        """What stands between the span before and this one."""
+        end = F.coalesce(F.get(spans, number - 1)["end"], F.lit(0))
+        return F.col("text").substr(end + 1, span["start"] - end)
+
+    rest = F.col("text").substr(F.element_at(spans, -1)["end"] + 1, F.length("text"))
+    masked = F.concat(F.array_join(F.concat(F.transform(spans, before), F.array(F.lit(""))), mask), rest)
+    return merged.withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))).drop(spans, "secrets")
 
 
 def secret_digests(found: DataFrame) -> DataFrame:
