@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tonegap.llm import minhash
 
@@ -54,15 +55,16 @@ def test_large_clusters_are_compared_in_blocks(spark):
     dice = random.Random(8)
     base = [f"w{i}" for i in range(100)]
     texts = [" ".join(f"x{i}" if dice.random() < 0.02 else w for w in base) for i in range(150)]
-    members = minhash._sketched(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), 5).selectExpr("0 as cluster", "doc_id as node", "text", "n_shingles", "bands")
-    whole, size = minhash.verified_links(members, 0.85, 5), minhash.BLOCK_DOCUMENTS
-    minhash.BLOCK_DOCUMENTS = 40
-    cut = minhash.verified_links(members, 0.85, 5)
-    minhash.BLOCK_DOCUMENTS = size
+    sketched = minhash._sketched(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), 5)
+    links = []
+    for blocks in (1, 4):
+        members = sketched.withColumn("text", F.element_at(F.lit(texts), F.col("doc_id").cast("int") + 1))
+        members = members.selectExpr("0 as cluster", f"{blocks}L as blocks", "doc_id as node", "text", "n_shingles", "bands")
+        links.append(minhash.verified_links(members, 0.85, 5).collect())
     groups = []
-    for links in (whole.collect(), cut.collect()):
+    for found in links:
         root = list(range(len(texts)))
-        for a, b in links:
+        for a, b in found:
             root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
         groups.append(root)
     assert groups[0] == groups[1] == [r for _, _, r, _ in _plain(texts)]
@@ -70,13 +72,12 @@ def test_large_clusters_are_compared_in_blocks(spark):
 
 def test_sketches_estimate_similarity():
     dice = np.random.default_rng(1)
-    for size, alike in ((300, 0.5), (3000, 0.85), (60_000, 0.3)):
+    for size, alike in ((20, 0.9), (300, 0.5), (3000, 0.85), (60_000, 0.3)):
         shared = int(2 * size * alike / (1 + alike))
         values = dice.integers(0, 1 << 63, 2 * size - shared, np.uint64) * np.uint64(2)
         left, right = values[:size], values[size - shared :]
-        chance = minhash.chance_agreement(np.array([size]))
-        estimate, _ = minhash.estimated_similarity(minhash.sketch(left)[None], minhash.sketch(right)[None], chance)
-        assert abs(estimate[0, 0] - alike) < 0.12
+        estimate, error = minhash.estimated_similarity(minhash.sketch(left)[None], minhash.sketch(right)[None], np.array([size]))
+        assert abs(estimate[0, 0] - alike) < error[0] < 0.6
 
 
 def test_rows_that_share_an_id_or_have_none(spark):

@@ -2,8 +2,10 @@
 
 The hash of a shingle picks one of a sketch's buckets, and a bucket keeps its
 smallest hash in one byte: the number of leading zeros and a few bits of the
-mantissa after them.  Eight registers make a band.  Documents that agree in a
-band are candidates, and chains of candidates make clusters.
+mantissa after them.  A bucket that no shingle picks takes the register of
+another one, so small sets fill their sketch as well.  Eight registers make a
+band.  Documents that agree in a band are candidates, and chains of candidates
+make clusters.
 
 Within a cluster, registers that agree estimate the similarity; the agreement
 that different sets reach by chance is taken off.  What may pass is then
@@ -19,7 +21,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegap.llm.components import connected_components
@@ -35,6 +37,8 @@ BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 2_000_000
 _COLUMNS_AT_ONCE = 4096
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: The buckets from which each bucket borrows if it is empty, in the order in which they are tried.
+_LENDERS = np.random.default_rng(5).integers(0, REGISTERS, (4 * REGISTERS, REGISTERS), np.uint16)
 
 
 def shingle_set(text: str, words_a_shingle: int = 5) -> np.ndarray:
@@ -55,7 +59,7 @@ def shingle_set(text: str, words_a_shingle: int = 5) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The registers of a set, 0 where a bucket is empty."""
+    """The registers of a set; all are 0 if it is empty."""
     buckets = (shingles >> np.uint64(_HASH_BITS)) * np.uint64(REGISTERS) >> np.uint64(64 - _HASH_BITS)
     low = (shingles & np.uint64((1 << _HASH_BITS) - 1)) | np.uint64(1)
     fraction, exponent = np.frexp(low.astype(np.float64))
@@ -64,7 +68,23 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     packed = (zeros + 1 << MANTISSA_BITS) + (1 << MANTISSA_BITS) - 1 - mantissa
     registers = np.zeros(REGISTERS, np.uint8)
     np.maximum.at(registers, buckets.astype(np.int64), packed.astype(np.uint8))
-    return registers
+    return _densified(registers) if len(shingles) else registers
+
+
+def _densified(registers: np.ndarray) -> np.ndarray:
+    """``registers`` with every empty one taken from the first lender that is not."""
+    full, empty = registers > 0, np.flatnonzero(registers == 0)
+    dense, start = registers.copy(), 0
+    while len(empty) and start < len(_LENDERS):
+        stop = 2 * start or 8
+        lenders = _LENDERS[start:stop, empty]
+        lends = full[lenders]
+        found = lends.any(0)
+        first = lenders[lends.argmax(0), np.arange(len(empty))]
+        dense[empty[found]] = registers[first[found]]
+        empty, start = empty[~found], stop
+    dense[empty] = registers[full.argmax()]
+    return dense
 
 
 def chance_agreement(sizes: np.ndarray) -> np.ndarray:
@@ -73,18 +93,23 @@ def chance_agreement(sizes: np.ndarray) -> np.ndarray:
     upper = 0.5 ** np.arange(15)
     lower = np.append(upper[1:], 0.0)
     width = (upper - lower) / (1 << MANTISSA_BITS)
-    return (load / 2 * width * (np.exp(-2 * load * lower) - np.exp(-2 * load * upper))).sum(1)
+    both = load / 2 * width * (np.exp(-2 * load * lower) - np.exp(-2 * load * upper))
+    return (both / np.expm1(-load) ** 2).sum(1)
 
 
-def estimated_similarity(left: np.ndarray, right: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all pairs of two lists of sketches, the corrected estimate and the number of registers that it rests on."""
+def estimated_similarity(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The corrected estimate for all pairs of two lists of sketches, and a bound of its error for each of ``left``.
+
+    ``sizes`` are those of the left sets.  The bound is five standard
+    deviations at the least favourable similarity; a small set fills few
+    buckets of its own and is known less well.
+    """
     agree = np.zeros((len(left), len(right)), np.int16)
-    empty = np.zeros_like(agree)
     for a, b in zip(left.T, right.T, strict=True):
         agree += a[:, None] == b
-        empty += (a == 0)[:, None] & (b == 0)
-    used = np.maximum(REGISTERS - empty, 1)
-    return ((agree - empty) / used - chance[:, None]) / (1 - chance[:, None]), used
+    chance = chance_agreement(sizes)[:, None]
+    own = -np.expm1(-sizes / REGISTERS) * REGISTERS
+    return (agree / REGISTERS - chance) / (1 - chance), 2.5 / np.sqrt(own)
 
 
 def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -120,8 +145,13 @@ def _spanning_links(linked: np.ndarray, left: np.ndarray, right: np.ndarray) ->
             yield a, b
 
 
+def _text_key() -> Column:
+    """16 bytes that tell texts apart; a null text is an empty one."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+
+
 def _sketched(docs: DataFrame, words_a_shingle: int) -> DataFrame:
-    """``row``, ``doc_id``, ``text``, set size, two halves of the set's 128-bit hash, and its bands."""
+    """``doc_id``, the text's ``key``, set size, two halves of the set's 128-bit hash, and its bands."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,27 +161,40 @@ def _sketched(docs: DataFrame, words_a_shingle: int) -> DataFrame:
             bands = np.concatenate([sketch(s) for s in sets]).view(np.int64) if sets else np.zeros(0, np.int64)
             ends = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS)
             columns = [pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, halves.T.copy()), pa.ListArray.from_arrays(ends, pa.array(bands))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), *columns], names)
 
-    schema = "row long, doc_id long, text string, n_shingles long, high long, low long, bands array<long>"
+    schema = "doc_id long, key binary, n_shingles long, high long, low long, bands array<long>"
     names = [part.split()[0] for part in schema.split(", ")]
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(scan, schema)
+    return docs.select(F.col("doc_id").cast("long"), _text_key().alias("key"), "text").mapInArrow(scan, schema)
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` from each ``node`` to the smallest one that has the same registers in one of its ``bands``."""
     keys = sets.select("node", F.posexplode("bands").alias("band", "value")).where("value != 0")
-    shared = keys.groupBy("band", "value").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    return keys.join(shared, ["band", "value"]).where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+    keys = keys.select("node", F.xxhash64("band", "value").alias("band"))
+    shared = keys.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    #: Written first, so that its size is known when the join is planned.
+    shared = materialize(shared.select("band", "least"), "shared-bands")
+    return keys.join(shared, "band").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def clustered_texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that have a candidate, with one of their texts, their ``cluster`` and the ``blocks`` that it is cut into."""
+    stars = connected_components(candidate_links(sets))
+    clusters = stars.select("node", F.col("component").alias("cluster")).union(stars.select("component", "component").distinct())
+    members = materialize(sets.select("node", "key", "n_shingles", "bands").join(clusters, "node"), "clustered-sets")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    sized = materialize(members.join(members.groupBy("cluster").agg(blocks.alias("blocks")), "cluster"), "clusters-with-size")
+    texts = docs.select(_text_key().alias("key"), "text").join(members.select("key"), "key", "left_semi")
+    return texts.groupBy("key").agg(F.any_value("text").alias("text")).join(sized, "key")
 
 
 def verified_links(members: DataFrame, similarity: float, words_a_shingle: int) -> DataFrame:
     """Links between documents of a cluster whose full sets are at least so similar, enough to connect them all.
 
-    ``members`` has ``cluster``, ``node``, ``text``, ``n_shingles`` and
-    ``bands``.  A cluster is dealt to blocks, and each pair of blocks is one
-    group, so no task holds more than two blocks at a time.
+    ``members`` has ``cluster``, ``blocks``, ``node``, ``text``, ``n_shingles``
+    and ``bands``.  A cluster is dealt to its blocks, and each pair of blocks
+    is one group, so no task holds more than two blocks at a time.
     """
     #: Compared in whole numbers, as 0.85 has no exact double.
     hundredths = round(similarity * 100)
@@ -162,8 +205,8 @@ def verified_links(members: DataFrame, similarity: float, words_a_shingle: int)
         nodes, sizes = group["node"].to_numpy(), group["n_shingles"].to_numpy()
         registers = group["bands"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(len(nodes), REGISTERS)
         left, right = sides
-        likeness, used = estimated_similarity(registers[left], registers[right], chance_agreement(sizes[left]))
-        likely = likeness >= similarity - 5 * np.sqrt(similarity * (1 - similarity) / used)
+        likeness, error = estimated_similarity(registers[left], registers[right], sizes[left])
+        likely = likeness >= similarity - error[:, None]
         likely &= 100 * np.minimum.outer(sizes[left], sizes[right]) >= hundredths * np.maximum.outer(sizes[left], sizes[right])
         likely &= nodes[left][:, None] != nodes[right]
         left, right = left[likely.any(1)], right[likely.any(0)]
@@ -176,9 +219,7 @@ def verified_links(members: DataFrame, similarity: float, words_a_shingle: int)
             links = list(_spanning_links(linked, nodes[left], nodes[right]))
         return pa.table([pa.array([link[i] for link in links], pa.int64()) for i in range(2)], ["a", "b"])
 
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
-    dealt = members.join(members.groupBy("cluster").agg(blocks.alias("blocks")), "cluster")
-    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pair = F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")
     dealt = dealt.select("cluster", pair.alias("pair"), "own", "node", "text", "n_shingles", "bands")
@@ -199,12 +240,10 @@ def similar_documents(docs: DataFrame, similarity: float = 0.8, words_a_shingle:
     """
     rows = materialize(_sketched(docs, words_a_shingle), "sketches")
     filled = rows.where("n_shingles > 0")
-    sets = filled.groupBy("high", "low").agg(F.min("row").alias("node"), F.min("doc_id").alias("first"), F.any_value("bands").alias("bands"))
-    sets = materialize(sets, "distinct-sets")
-    stars = connected_components(candidate_links(sets))
-    clusters = stars.select("node", F.col("component").alias("cluster")).union(stars.select("component", "component").distinct())
-    members = rows.join(clusters, rows.row == clusters.node).select("cluster", "node", "text", "n_shingles", "bands")
-    linked = connected_components(verified_links(members, similarity, words_a_shingle))
+    same = [F.any_value(c).alias(c) for c in ("n_shingles", "key", "bands")]
+    sets = filled.groupBy("high", "low").agg(F.min("doc_id").alias("first"), *same)
+    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    linked = connected_components(verified_links(clustered_texts(docs, sets), similarity, words_a_shingle))
 
     rooted = sets.join(linked, "node", "left").select("high", "low", "first", F.coalesce("component", "node").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
