@@ -41,14 +41,13 @@ def test_each_series_of_a_day_keeps_its_event(spark, scratch):
     assert table.read().count() == 200_000
 
 
-def test_batch_numbers_tell_runs_apart(spark):
-    def batch(*ticks):
-        return live._batch_of(spark.createDataFrame(ticks, "series_id long, tick_ts timestamp"))
+def test_runs_are_told_apart_by_their_ticks(spark):
+    def key(*ticks):
+        return live._run_key(spark.createDataFrame(ticks, "series_id long, tick_ts timestamp"))
 
     early, late = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 11)
-    assert batch((1, early), (2, early)) == batch((2, early), (1, early))
-    assert batch((1, early)) != batch((2, early))
-    assert batch((1, early)) < batch((1, late))
+    assert key((1, early), (2, early)) == key((2, early), (1, early))
+    assert len({key((1, early)), key((2, early)), key((1, late))}) == 3
 
 
 def test_article_times_that_are_no_numbers_of_64_bits_are_null():

@@ -103,3 +103,24 @@ def test_live_upsert_keeps_latest_tick(spark, scratch):
     assert float(store.state().first().sentiment) == 2.0
     store.upsert_live(ticks([(1, t + dt.timedelta(hours=1), 3.0, 0.0, 20.0)]), 2)  # replaying batch 2
     assert store.state().count() == 1 and float(store.state().first().sentiment) == 2.0
+
+
+def test_ticks_that_arrive_after_a_backfill_still_count(spark, scratch):
+    def live(day, sentiment):
+        rows = [(1, dt.datetime(2024, 1, day, 10), sentiment, 0.0, 20.0, 0, "LOW", "none", 0.0)]
+        return live_rows(spark.createDataFrame(rows, "series_id bigint, tick_ts timestamp, sentiment double, market_return double, vix double, anomaly_score int, risk_level string, divergence_type string, divergence_magnitude double"))
+
+    def write(run_key, rows):
+        store.upsert_live(rows, store.batch_of_run(run_key))
+
+    store = MetricsStore(spark, f"{scratch}/store")
+    store.seed(spark.createDataFrame([], STORE_SCHEMA))
+    write(20, live(20, 1.0))
+    days = [(1, dt.date(2024, 1, day), 2.0, 0.0, 20.0, 0, "LOW", "none", 0.0) for day in (5, 6, 20)]
+    store.insert_backfill(backfill_rows(_scored(spark, days)))
+    write(5, live(5, 3.0))
+    expected = {5: 3.0, 6: 2.0, 20: 2.0}
+    assert {r.day.day: float(r.sentiment) for r in store.state().collect()} == expected
+    for run_key, rows in ((20, live(20, 1.0)), (5, live(5, 3.0))):  # replays find their own batch
+        write(run_key, rows)
+        assert {r.day.day: float(r.sentiment) for r in store.state().collect()} == expected

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegap.functions.numeric import round_half_even
-from tonegap.operators.asof import asof_join, asof_join_windows
+from tonegap.operators.asof import asof_join, asof_join_windows, known_asof_join_windows
 
 DEFAULT_SENTIMENT = 0.0
 DEFAULT_RETURN = 0.0
@@ -61,17 +61,21 @@ def daily_return(
         ["close"],
         {"_cur": (0, window_days), "_prev": (1, prev_window_days)},
     )
-    c, p = F.col("_cur.close"), F.col("_prev.close")
-    ok = c.isNotNull() & p.isNotNull() & (p != 0)
-    pct = round_half_even((c - p) / p * 100, 2)
+    pct = percent_change(F.col("_prev.close"), F.col("_cur.close"))
     return both.select(
         *frame.columns,
-        F.when(ok, pct).otherwise(F.lit(DEFAULT_RETURN)).alias("market_return"),
-        (~ok).alias("return_imputed"),
-        c.alias("close"),
+        F.coalesce(pct, F.lit(DEFAULT_RETURN)).alias("market_return"),
+        pct.isNull().alias("return_imputed"),
+        F.col("_cur.close").alias("close"),
     )
 
 
+def percent_change(before: Column, after: Column) -> Column:
+    """Percent change rounded to cents; null when a value is missing or the first is 0."""
+    ok = after.isNotNull() & before.isNotNull() & (before != 0)
+    return F.when(ok, round_half_even((after - before) / before * 100, 2))
+
+
 def asof_volatility(
     frame: DataFrame, volatility: DataFrame, window_days: int = VIX_WINDOW_DAYS, day_col: str = "day"
 ) -> DataFrame:
@@ -114,3 +118,25 @@ def daily_signals(
         "sentiment_high",
         "sentiment_low",
     )
+
+
+def known_signals(calendar: DataFrame, daily: DataFrame, bars: DataFrame, volatility: DataFrame) -> DataFrame:
+    """The three signals of each calendar day from what had arrived by its end.
+
+    ``daily`` is ``known_daily_sentiment``; ``bars`` and ``volatility`` hold
+    every version with the UTC date on which it arrived (``bar_versions``,
+    ``volatility_versions``).
+    """
+    frame = calendar.join(daily.select("series_id", "day", F.col("sentiment").alias("_s")), ["series_id", "day"], "left")
+    closes = {"_cur": (0, CLOSE_WINDOW_DAYS), "_prev": (1, PREV_CLOSE_WINDOW_DAYS)}
+    frame = known_asof_join_windows(frame, bars, ["series_id"], "day", "bar_date", "loaded_at", "arrived_on", ["close"], closes)
+    window = {"_vix": (0, VIX_WINDOW_DAYS)}
+    frame = known_asof_join_windows(
+        frame, volatility, ["series_id"], "day", "obs_date", "realtime_start", "arrived_on", ["vix"], window
+    )
+    return frame.select(
+        *calendar.columns,
+        F.coalesce("_s", F.lit(DEFAULT_SENTIMENT)).alias("sentiment"),
+        F.coalesce(percent_change(F.col("_prev.close"), F.col("_cur.close")), F.lit(DEFAULT_RETURN)).alias("market_return"),
+        F.coalesce("_vix.vix", F.lit(DEFAULT_VIX)).alias("vix"),
+    )

@@ -89,3 +89,31 @@ def asof_join_windows(
     ]
     best = spread.groupBy(*keys, left_on).agg(*aggs)
     return left.join(best, on=[*keys, left_on], how="left")
+
+
+def known_asof_join_windows(
+    left: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    left_on: str,
+    right_on: str,
+    version: str,
+    arrived_on: str,
+    values: Sequence[str],
+    windows: dict[str, tuple[int, int]],
+) -> DataFrame:
+    """``asof_join_windows`` over two times: a target day sees only what had arrived by its end.
+
+    ``versions`` may hold several rows per ``(keys, right_on)``.  Among those
+    whose ``arrived_on`` date is not after the target day, the latest
+    ``right_on`` wins, and of that the greatest ``version``.  Each row is spread
+    over the days it can serve, as in the lookups above, so a correction simply
+    starts to serve on the day it arrives.
+    """
+    lo = min(w[0] for w in windows.values())
+    hi = max(w[1] for w in windows.values())
+    hit = F.struct(F.col(right_on), F.col(version).alias("_version"), *[F.col(v) for v in values])
+    spread = versions.select(*keys, arrived_on, hit.alias("_hit"), F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("_lag"))
+    spread = spread.withColumn(left_on, F.date_add(F.col(f"_hit.{right_on}"), F.col("_lag"))).where(F.col(arrived_on) <= F.col(left_on))
+    aggs = [F.max(F.when(F.col("_lag").between(a, b), F.col("_hit"))).alias(name) for name, (a, b) in windows.items()]
+    return left.join(spread.groupBy(*keys, left_on).agg(*aggs), on=[*keys, left_on], how="left")

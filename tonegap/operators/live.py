@@ -11,7 +11,7 @@ from tonegap.functions.numeric import round_half_even
 from tonegap.functions.timefmt import utc_date
 from tonegap.operators.align import DEFAULT_RETURN, DEFAULT_SENTIMENT, DEFAULT_VIX
 from tonegap.operators.asof import asof_join
-from tonegap.operators.features import GOLD_FEATURES
+from tonegap.operators.features import GOLD_FEATURES, INT_FEATURES
 
 LIVE_FEED = "gdelt_csv"
 PAYLOAD_WINDOW_SECONDS = 1800
@@ -107,28 +107,11 @@ def serving_features(signals: DataFrame, keys: tuple[str, ...] = ("series_id", "
     out = scored.withColumns(cols)
     return out.select(
         *keys,
-        *[F.col(c).cast("int" if c in _INTS else "double").alias(c) for c in GOLD_FEATURES],
+        *[F.col(c).cast("int" if c in INT_FEATURES else "double").alias(c) for c in GOLD_FEATURES],
         *carried,
     )
 
 
-_INTS = {
-    "anomaly_score",
-    "is_anomaly",
-    "is_high_risk",
-    "is_medium_risk",
-    "is_low_risk",
-    "div_positive_news_negative_market",
-    "div_negative_news_positive_market",
-    "div_moderate_divergence",
-    "div_high_vix",
-    "vix_panic",
-    "vix_high",
-    "vix_elevated",
-    "vix_normal",
-}
-
-
 def prediction_confidence(frame: DataFrame, probability: str = "crash_probability") -> DataFrame:
     """Predicted flag and confidence grade; ``unavailable`` when there is no probability."""
     p = F.col(probability)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from bisect import insort
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonegap.functions.numeric import clamp_decimal, exact_mean, round_decimal_half_even, round_half_even
+from tonegap.functions.timefmt import compact_day_to_date, utc_date
 from tonegap.sources.news import economic_tones, usable_live_lines
 
 TONE_LIMIT = 10
@@ -46,6 +50,15 @@ def daily_sentiment(articles: DataFrame) -> DataFrame:
     )
 
 
+def known_daily_sentiment(articles: DataFrame) -> DataFrame:
+    """``daily_sentiment`` as it was known at the end of each day: only articles that had arrived by then (UTC) count.
+
+    Copies of an article count from the first one's arrival.
+    """
+    arrived = utc_date(F.col("ingested_at")) <= compact_day_to_date(F.col("gkg_date").cast("string"))
+    return daily_sentiment(articles.where(arrived))
+
+
 def anomaly_themes(anomalies: DataFrame, articles: DataFrame) -> DataFrame:
     """The themes of each anomalous day's economic articles, with their tone that day and usually.
 
@@ -119,21 +132,55 @@ def calibrate_thresholds(instruments: DataFrame, distribution: DataFrame) -> Dat
     ``low = min(p10, -0.45)``, rounded to cents; otherwise the uncalibrated
     pair ``(0.0, -0.5)``.  Uses the whole history, later days included.
     """
-    ok = F.coalesce(F.col("n") >= MIN_CALIBRATION_DAYS, F.lit(False))
-    return (
-        instruments.select("series_id").distinct()
-        .join(distribution.select("series_id", "n", "p10", "p90"), "series_id", "left")
-        .select(
-            "series_id",
-            F.when(ok, round_half_even(F.greatest(F.col("p90"), F.lit(HIGH_FLOOR)), 2))
-            .otherwise(F.lit(UNCALIBRATED_HIGH))
-            .alias("sentiment_high"),
-            F.when(ok, round_half_even(F.least(F.col("p10"), F.lit(LOW_CEILING)), 2))
-            .otherwise(F.lit(UNCALIBRATED_LOW))
-            .alias("sentiment_low"),
-            ok.alias("calibrated"),
-        )
+    counted = instruments.select("series_id").distinct().join(
+        distribution.select("series_id", "n", "p10", "p90"), "series_id", "left"
     )
+    return counted.select(
+        "series_id",
+        *_threshold_columns("sentiment_high", "sentiment_low"),
+        F.coalesce(F.col("n") >= MIN_CALIBRATION_DAYS, F.lit(False)).alias("calibrated"),
+    )
+
+
+def _threshold_columns(high: str, low: str) -> list[Column]:
+    """Both thresholds from the columns ``n``, ``p10`` and ``p90``."""
+    ok = F.coalesce(F.col("n") >= MIN_CALIBRATION_DAYS, F.lit(False))
+    above = round_half_even(F.greatest(F.col("p90"), F.lit(HIGH_FLOOR)), 2)
+    below = round_half_even(F.least(F.col("p10"), F.lit(LOW_CEILING)), 2)
+    return [
+        F.when(ok, above).otherwise(F.lit(UNCALIBRATED_HIGH)).alias(high),
+        F.when(ok, below).otherwise(F.lit(UNCALIBRATED_LOW)).alias(low),
+    ]
+
+
+def thresholds_so_far(calendar: DataFrame, daily: DataFrame) -> DataFrame:
+    """For each calendar day, its series' thresholds from the non-zero sentiment of earlier days alone.
+
+    ``known_days`` counts those days.  A series' days are taken in order and
+    each sentiment is put in its place among the earlier ones, so both
+    percentiles are exact at every day without sorting afresh.  A series has at
+    most one row a day on either side, so its group is bounded by the calendar.
+    """
+
+    def walk(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values(["day", "asks"], ascending=[True, False])
+        seen: list[float] = []
+        rows = []
+        for day, asks, sentiment in zip(days.day, days.asks, days.sentiment, strict=True):
+            if not asks:
+                insort(seen, sentiment)
+            elif seen:
+                rows.append((day, len(seen), seen[len(seen) // 10], seen[len(seen) * 9 // 10]))
+            else:
+                rows.append((day, 0, None, None))
+        found = pd.DataFrame(rows, columns=["day", "n", "p10", "p90"])
+        return found.assign(series_id=days.series_id.iloc[0])[["series_id", "day", "n", "p10", "p90"]]
+
+    asked = calendar.select("series_id", "day", F.lit(True).alias("asks"), F.lit(None).cast("double").alias("sentiment"))
+    told = daily.where("sentiment != 0").select("series_id", "day", F.lit(False).alias("asks"), "sentiment")
+    schema = "series_id long, day date, n long, p10 double, p90 double"
+    known = asked.union(told).groupBy("series_id").applyInPandas(walk, schema)
+    return known.select("series_id", "day", F.col("n").alias("known_days"), *_threshold_columns("known_high", "known_low"))
 
 
 def snapshot_sentiment(archives: DataFrame, lines: DataFrame) -> DataFrame:

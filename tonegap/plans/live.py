@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonegap.operators import explain
+from tonegap.operators import explain, history
 from tonegap.operators import live as lv
-from tonegap.operators import model as ml
 from tonegap.operators import sentiment
 from tonegap.operators.features import GOLD_FEATURES
 from tonegap.functions.timefmt import utc_date
@@ -122,7 +124,7 @@ def explain_live_anomalies(spark: SparkSession, tables_dir: str, generator=None)
 
     The result is written once, so the generator sees every prompt once.
     """
-    model = ml.train_crash_model(training.materialized_gold(spark, tables_dir))
+    model = training.stored_history_model(spark, tables_dir)
     scored = score_with_model(_serving(spark, tables_dir), model)
     known = F.when(F.col("has_features"), F.col("crash_probability"))
     anomalies = scored.withColumn("crash_probability", known).where(F.col("anomaly_score") >= 50)
@@ -181,21 +183,21 @@ def run_live_tick(
 ) -> DataFrame:
     """Score every tick from the newest signals, write bronze, store and events; return tick results.
 
-    Every sink writes under ``batch_id``.  By default it follows from the ticks
-    themselves: a rerun over the same ticks replaces what it wrote, and runs
-    over others keep what is there.
+    Every sink writes under ``batch_id``.  By default the store gives it out: a
+    run over new ticks comes after all earlier writes, however old its ticks
+    are, and a rerun over the same ticks replaces what it wrote.
     """
     inputs = materialize(tick_inputs(spark, tables_dir), "tick-inputs")
+    store = MetricsStore(spark, f"{lake_dir}/store")
+    if not store.is_seeded():
+        store.seed(rows_from_state(features.store_state(spark, tables_dir)))
     if batch_id is None:
-        batch_id = _batch_of(inputs)
+        batch_id = store.batch_of_run(_run_key(inputs))
     serving = lv.serving_features(inputs.drop("close"))
     serving = serving.join(inputs.select("series_id", "tick_ts", "close"), ["series_id", "tick_ts"])
     scored = materialize(score_with_model(serving, model), "tick-scores")
 
     bronze.write_bronze_live(bronze.live_records(_as_snapshot(scored)), f"{lake_dir}/bronze", batch_id)
-    store = MetricsStore(spark, f"{lake_dir}/store")
-    if not store.is_seeded():
-        store.seed(rows_from_state(features.store_state(spark, tables_dir)))
     store.upsert_live(live_rows(scored), batch_id)
     ev = live_events_of(scored.withColumnRenamed("crash_probability", "ml_crash_probability"), generator)
     ev = materialize(ev, "live-events")
@@ -217,11 +219,28 @@ def run_live_tick(
     )
 
 
-def _batch_of(inputs: DataFrame) -> int:
-    """A batch number that grows with the newest tick and tells sets of ticks apart."""
+def ticks_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 29 features of each tick with its series' stored history, and whether the tick has all its signals."""
+    scored = _scored_ticks(spark, tables_dir).withColumn("tick_day", utc_date(F.col("tick_ts")))
+    return history.history_features(scored, features.store_state(spark, tables_dir))
+
+
+def score_ticks_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is a crash after each live tick, by the features that the model was trained on?
+
+    The probability is null without a model and where a feature or signal is missing.
+    """
+    rows = materialize(ticks_with_history(spark, tables_dir), "ticks-with-history")
+    scored = score_with_model(rows, training.stored_history_model(spark, tables_dir))
+    complete = reduce(and_, [F.col(c).isNotNull() for c in GOLD_FEATURES], F.col("has_features"))
+    return scored.select("series_id", "tick_ts", *GOLD_FEATURES, F.when(complete, F.col("crash_probability")).alias("crash_probability"))
+
+
+def _run_key(inputs: DataFrame) -> int:
+    """A number that tells sets of ticks apart."""
     keys = F.xxhash64("series_id", "tick_ts").cast("decimal(38,0)")
-    row = inputs.agg(F.unix_seconds(F.max("tick_ts")).alias("newest"), F.sum(keys).alias("ticks")).first()
-    return 1 if row["newest"] is None else int(row["newest"]) * (1 << 20) + int(row["ticks"]) % (1 << 20)
+    total = inputs.agg(F.sum(keys)).first()[0]
+    return int(total or 0) % (1 << 63)
 
 
 def _as_snapshot(scored: DataFrame) -> DataFrame:
@@ -239,8 +258,4 @@ def _as_snapshot(scored: DataFrame) -> DataFrame:
 
 def live_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job for every tick, with a crash model trained from the stored history."""
-    work = new_work_dir(spark, "live")
-    gold = training.materialized_gold(spark, tables_dir)
-    model = ml.train_crash_model(gold)
-    ml.save_model(model, f"{work}/model")
-    return run_live_tick(spark, tables_dir, work, ml.load_model(f"{work}/model"))
+    return run_live_tick(spark, tables_dir, new_work_dir(spark, "live"), training.stored_history_model(spark, tables_dir))

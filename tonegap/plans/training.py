@@ -6,6 +6,7 @@ scoring read a small table instead of recomputing the feature plan.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,6 +121,22 @@ def _train_and_score(spark: SparkSession, split_rows: DataFrame, params: ml.Boos
     return model, ml.predict_crash(loaded, test)
 
 
+def fit_and_reload(train: DataFrame, model_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> PipelineModel | None:
+    """The crash model of the ``train`` rows, saved and loaded back; None when they lack a class."""
+    if train.select(LABEL).distinct().count() < 2:
+        return None
+    ml.save_model(ml.train_crash_model(train, params), model_dir)
+    return ml.load_model(model_dir)
+
+
+def stored_history_model(
+    spark: SparkSession, tables_dir: str, params: ml.BoostingParams = ml.BoostingParams()
+) -> PipelineModel | None:
+    """The model that ``predict_crash`` scores with, for the live jobs; None when the history can't train one."""
+    gold = materialize(splits.stratified_split(materialized_gold(spark, tables_dir)), "gold-split")
+    return fit_and_reload(gold.where("split = 'train'"), new_work_dir(spark, "crash-model"), params)
+
+
 def train_crash_model(spark: SparkSession, tables_dir: str, params: ml.BoostingParams = ml.BoostingParams()) -> DataFrame:
     """Fit the classifier on the stratified training rows, save it, and list feature importances."""
     gold = splits.stratified_split(materialized_gold(spark, tables_dir))

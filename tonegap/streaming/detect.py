@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tonegap.operators import live as lv
-from tonegap.operators import model as ml
 from tonegap.plans import training
 from tonegap.plans.live import score_with_model
 from tonegap.session import new_work_dir
@@ -80,6 +79,6 @@ def run_stream_detect(
 def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming detection over the landed ``live_snapshots`` files, with a model trained from the store."""
     work = new_work_dir(spark, "stream-detect")
-    model = ml.train_crash_model(training.materialized_gold(spark, tables_dir))
+    model = training.stored_history_model(spark, tables_dir)
     folder, glob = landed_files(spark, tables_dir, "live_snapshots")
     return run_stream_detect(spark, folder, work, model, glob=glob)
