@@ -183,6 +183,26 @@ def thresholds_so_far(calendar: DataFrame, daily: DataFrame) -> DataFrame:
     return known.select("series_id", "day", F.col("n").alias("known_days"), *_threshold_columns("known_high", "known_low"))
 
 
+def recent_tone(ticks: DataFrame, tones: DataFrame, hours: int = 24) -> DataFrame:
+    """``sentiment`` and ``tone_count`` of each tick from its series' own tones of the last ``hours``, up to the tick.
+
+    ``tones`` has ``series_id``, ``arrived_at`` and ``tone_exact``.  Tones that
+    arrived together are added up first; ticks and sums then stand in one order
+    per series, and a frame over time takes in what lies within reach.
+    """
+    micros = F.unix_micros("arrived_at").alias("at")
+    sums = tones.where("series_id is not null and tone_exact is not null").groupBy("series_id", micros).agg(
+        F.sum("tone_exact").alias("total"), F.count("*").alias("tones")
+    )
+    asks = ticks.select("series_id", F.unix_micros("tick_ts").alias("at"), "tick_ts")
+    events = sums.withColumn("tick_ts", F.lit(None).cast("timestamp")).unionByName(asks, allowMissingColumns=True)
+    reach = Window.partitionBy("series_id").orderBy("at").rangeBetween(1 - hours * 3_600_000_000, 0)
+    found = events.withColumns({"_total": F.sum("total").over(reach), "_tones": F.coalesce(F.sum("tones").over(reach), F.lit(0))})
+    return found.where("tick_ts is not null").select(
+        "series_id", "tick_ts", mean_tone(F.col("_total"), F.col("_tones")).alias("sentiment"), F.col("_tones").alias("tone_count")
+    )
+
+
 def snapshot_sentiment(archives: DataFrame, lines: DataFrame) -> DataFrame:
     """Mean tone of usable economic lines per archive; 0.0 for archives without any."""
     per_archive = usable_live_lines(lines).groupBy("archive_name").agg(

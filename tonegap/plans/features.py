@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonegap.functions import flags as fl
+from tonegap.operators import alerts
 from tonegap.operators import features as feat
 from tonegap.session import new_work_dir
 from tonegap.sinks import gold as gold_sink
@@ -166,3 +167,12 @@ def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often did a crash follow each kind of alert within the next seven stored days?"""
     return feat.alert_outcomes(store_state(spark, tables_dir))
+
+
+def confirm_live_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Did the later backfill find a live alert's day, or one of the seven after it, anomalous too?"""
+    writes = metrics.normalize_types(read_table(spark, tables_dir, "metric_writes"))
+    live = writes.where((F.col("writer") == metrics.LIVE_WRITER) & (F.col("is_anomaly") == 1))
+    found = live.select("write_id", "series_id", "day", F.col("ts").alias("alert_ts"), F.col("anomaly_score").alias("alert_score"))
+    verdicts = store_state(spark, tables_dir).where(F.col("writer") == metrics.BACKFILL_WRITER)
+    return alerts.confirm_alerts(found, verdicts)

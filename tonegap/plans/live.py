@@ -20,6 +20,7 @@ from tonegap.sinks import bronze, events
 from tonegap.sinks.store import MetricsStore, live_rows, rows_from_state
 from tonegap.sinks.tables import materialize
 from tonegap.sources import market, news
+from tonegap.sources.news import usable_tone
 from tonegap.sources.tables import read_table
 from tonegap.plans import features, training
 
@@ -144,22 +145,49 @@ def tick_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     used = archives.join(chosen.select("archive_name").distinct(), "archive_name", "left_semi")
     snap = sentiment.snapshot_sentiment(used, news.read_news_archives(used))
     sent = chosen.join(snap.select("archive_name", "sentiment"), "archive_name", "left")
-    pay = lv.payload_for_ticks(tk, latest_return(spark, tables_dir))
-    vol = market.read_volatility(read_table(spark, tables_dir, "vol_observations"))
-    vix = lv.latest_volatility(tk, vol)
-    return (
-        tk.join(sent.select("tick_ts", "sentiment"), "tick_ts", "left")
-        .join(pay, ["series_id", "tick_ts"], "left")
-        .join(vix.select("series_id", "tick_ts", "vix"), ["series_id", "tick_ts"], "left")
-        .select(
-            "series_id",
-            "tick_ts",
-            F.coalesce("sentiment", F.lit(0.0)).alias("sentiment"),
-            F.coalesce("market_return", F.lit(0.0)).alias("market_return"),
-            F.coalesce("close", F.lit(0.0)).alias("close"),
-            F.coalesce("vix", F.lit(20.0)).alias("vix"),
-            F.lit(True).alias("has_features"),
-        )
+    return tick_market(spark, tables_dir, tk).join(sent.select("tick_ts", "sentiment"), "tick_ts", "left").select(
+        "series_id",
+        "tick_ts",
+        F.coalesce("sentiment", F.lit(0.0)).alias("sentiment"),
+        "market_return",
+        "close",
+        "vix",
+        F.lit(True).alias("has_features"),
+    )
+
+
+def tick_market(spark: SparkSession, tables_dir: str, ticks: DataFrame) -> DataFrame:
+    """Return and close from each tick's quote payload, and the volatility in force, with the usual defaults."""
+    pay = lv.payload_for_ticks(ticks, latest_return(spark, tables_dir))
+    vix = lv.latest_volatility(ticks, market.read_volatility(read_table(spark, tables_dir, "vol_observations")))
+    return pay.join(vix.select("series_id", "tick_ts", "vix"), ["series_id", "tick_ts"])
+
+
+def score_ticks_by_instrument(spark: SparkSession, tables_dir: str, articles: DataFrame, lake_dir: str, hours: int = 24) -> DataFrame:
+    """Score every tick on the tone of articles tagged to its own instrument, and store an event for each anomaly.
+
+    ``articles`` are the lines of the archive intake.  Event ids are fixed by
+    the tick, so a second run into ``lake_dir`` adds none.
+    """
+    tk = ticks(spark, tables_dir).select("series_id", "tick_ts")
+    tones = articles.select("series_id", F.col("dropped_at").alias("arrived_at"), usable_tone().alias("tone_exact"))
+    signals = sentiment.recent_tone(tk, tones, hours).join(tick_market(spark, tables_dir, tk), ["series_id", "tick_ts"])
+    scored = materialize(lv.score_fixed(signals), "instrument-ticks")
+    table = events.EventTable(spark, f"{lake_dir}/events", events.LIVE_EVENT)
+    found = live_events_of(scored.withColumn("ml_crash_probability", F.lit(None).cast("double")))
+    table.append(found, table.next_batch())
+    return scored.select(
+        "series_id",
+        "tick_ts",
+        "tone_count",
+        "sentiment",
+        "market_return",
+        "vix",
+        "anomaly_score",
+        "is_anomaly",
+        "risk_level",
+        "divergence_type",
+        "divergence_magnitude",
     )
 
 

@@ -69,14 +69,24 @@ def append_batch(
     write_partitions(tagged, path, [*partition_cols, BATCH_COLUMN], fmt, tuple(partition_cols) if cluster else ())
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` (local, HDFS, object store) and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists on its file system."""
+    fs, hpath = _on_file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    fs, hpath = _on_file_system(spark, path)
+    return int(fs.getFileStatus(hpath).getLen())
+
+
 def read_log(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read an append log with its declared schema; an absent log reads as empty."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])

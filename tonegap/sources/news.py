@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonegap.functions.text import first_field, parse_decimal, parse_double
@@ -87,6 +87,11 @@ def read_news_archives(archives: DataFrame) -> DataFrame:
     return archives.select("archive_name", "content").mapInPandas(archive_lines, ARCHIVE_LINE)
 
 
+def usable_tone(themes: str = "themes", tone: str = "tone_text") -> Column:
+    """The exact tone of a line that counts for live sentiment, else null."""
+    return F.when(econ_live(F.col(themes)), parse_decimal(first_field(F.col(tone))))
+
+
 def usable_live_lines(lines: DataFrame) -> DataFrame:
     """Archive lines whose themes match the live rule and whose tone parses."""
     return lines.select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tonegap.operators import alerts
 from tonegap.operators import live as lv
 from tonegap.plans import training
 from tonegap.plans.live import score_with_model
@@ -82,3 +83,27 @@ def stream_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = training.stored_history_model(spark, tables_dir)
     folder, glob = landed_files(spark, tables_dir, "live_snapshots")
     return run_stream_detect(spark, folder, work, model, glob=glob)
+
+
+def run_live_incidents(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str,
+    gap_minutes: int = alerts.INCIDENT_GAP_MINUTES,
+    glob: str = "*.parquet",
+    max_files: int | None = None,
+) -> DataFrame:
+    """Incidents formed by the alerts among all ticks that have landed.
+
+    Detections are kept per tick, and alerts are a small part of them, so
+    incidents are drawn anew from all alerts.  A late tick can thus join two of
+    them, whatever the order of arrival.
+    """
+    detections = run_stream_detect(spark, source_dir, lake_dir, None, glob, max_files)
+    return alerts.incidents(detections.where("is_anomaly"), gap_minutes)
+
+
+def live_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which disturbances do an instrument's repeated live alerts belong to, how long did they last, how bad were they?"""
+    folder, glob = landed_files(spark, tables_dir, "live_snapshots")
+    return run_live_incidents(spark, folder, new_work_dir(spark, "live-incidents"), glob=glob)
