@@ -132,6 +132,28 @@ def test_repeated_windows_go_as_in_a_plain_scan(docs, texts):
         assert found[doc_id].n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_repeats_among_texts_that_share_an_id_or_have_none(spark):
+    dice = random.Random(11)
+    passage, *own = [" ".join(f"{dice.choice(WORDS)}{dice.randint(0, 999)}" for _ in range(40)) for _ in range(6)]
+    texts = [(7, own[0] + passage), (7, own[1] + passage + own[1][:50]), (None, own[2]), (None, passage + own[3]), (None, None), (9, own[4]), (9, own[4])]
+    docs = spark.createDataFrame([(*row, "x", 3) for row in texts], "doc_id long, text string, _spans string, place int")
+    found = repeats.remove_repeats(docs)
+    assert found.columns == [*docs.columns, "kept", "n_bytes", "n_removed", "n_spans"]
+    rows = found.collect()
+    assert sum(passage.encode() in r.kept for r in rows) == 1 and sum(r.n_removed > 0 for r in rows) == 2
+    assert sorted(r.text or "" for r in rows if not r.n_removed and passage not in (r.text or "")) == sorted(["", own[2], own[4], own[4]])
+
+
+def test_a_passage_that_very_many_documents_share(spark):
+    passage = "0123456789" * 9 + "abcdefghij"  # 100 bytes, with different neighbours each time
+    docs = spark.range(3000).selectExpr("id as doc_id", f"concat(sha2(cast(id as string), 256), '{passage}', md5(cast(-id as string))) as text")
+    seen = set()
+    for row in repeats.remove_repeats(docs).orderBy("doc_id").collect():
+        again = [start for start in range(len(row.text) - 99) if row.text[start : start + 100] in seen]
+        seen.update(row.text[start : start + 100] for start in range(len(row.text) - 99))
+        assert row.n_removed == (again[-1] - again[0] + 100 if again else 0) and bool(again) == (row.doc_id > 0)
+
+
 def test_repeats_are_marked_once_for_all_readings(docs, capsys):
     """Marks differ where tasks begin elsewhere, so no sorting pass may be left to run again for each reading."""
     repeats.repeated_spans(docs).explain()
@@ -219,6 +241,29 @@ def test_nearest_vectors_with_copies_and_odd_rows(spark):
     assert nearest.nearest_neighbours(df.limit(0), df.vec_id % 20 == 0).count() == 0
 
 
+def test_a_tree_of_many_leaves_finds_neighbours_with_few_visits(spark, monkeypatch):
+    dice, visited = np.random.default_rng(4), []
+    centres = dice.normal(size=(40, 16)) * 3
+    matrix = np.concatenate([centres[i % 40] + dice.normal(size=16) for i in range(3000)]).reshape(-1, 16).astype("f4")
+    find = nearest._calibrated_visits
+
+    def watched(filed, queries, tree, k, recall):
+        visited.append((find(filed, queries, tree, k, recall), tree.leaves))
+        return visited[-1][0]
+
+    monkeypatch.setattr(nearest, "_calibrated_visits", watched)
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(matrix)], "vec_id long, embedding array<float>")
+    found = nearest.nearest_neighbours(df, df.vec_id % 50 == 0, k=10).toPandas()
+    (visits, leaves), = visited
+    assert leaves >= 20 and visits < leaves / 2
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        scores = matrix.astype(float) @ matrix[query].astype(float)
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(own.vec_id))
+    assert hits >= 0.9 * 10 * 60 and len(found) == 600
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     dice = random.Random(4)  # made-up good and poor texts
     good = [" ".join(dice.choice(WORDS[:8]) for _ in range(40)) for _ in range(200)]

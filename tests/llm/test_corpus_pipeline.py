@@ -23,3 +23,12 @@ def test_documents_without_an_id_of_their_own_stay(spark):
     assert {row for row in expected if passage not in row[1]} <= set(trimmed) and len(trimmed) == len(expected)
     assert sum(passage in text for _, text in trimmed) == 1
     assert all(any(text.startswith(whole) for _, text in trimmed) for whole in own)
+
+
+def test_trimmed_texts_keep_their_own_odd_characters(spark):
+    dice = random.Random(5)
+    passage = "é" + _words(dice, 20)
+    rows = [(1, "è" + passage + "é"), (2, "a\ufffdb " + "ê" + passage + "ë \ufffd")]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert kept == {1: rows[0][1], 2: "a\ufffdb  \ufffd"}

@@ -30,7 +30,7 @@ from tonegap.sinks.tables import materialize
 SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 MOST_LEAVES = 2048
-ROWS_A_LEAF = 4000
+ROWS_A_LEAF = 100
 #: Vectors or queries of a leaf that are compared in one task.
 ROWS_A_BLOCK = 20_000
 BRANCHES = 8

@@ -22,9 +22,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonegap.llm.columns import unused_name
 from tonegap.sinks.tables import materialize
 
 #: Bytes of the short strings among which a window's minimizer is chosen.
@@ -179,12 +180,12 @@ def _blocks_of(length: int) -> Callable[[bytes, int, int], Iterator[tuple[int, i
 
 
 def _windows_of(length: int) -> Callable[[bytes, int, int], Iterator[tuple[int, int, int]]]:
-    """Cut a block into its windows, which have one digit."""
+    """Cut a block into its windows, with a hash of 128 bits in two halves."""
 
     def split(data: bytes, digit: int, place: int) -> Iterator[tuple[int, int, int]]:
         start, more = divmod(place, length)
         for a in range(start, start + more + 1):
-            yield 0, xxhash.xxh3_64_intdigest(data[a : a + length]), a * length
+            yield *divmod(xxhash.xxh3_128_intdigest(data[a : a + length]), 1 << 64), a * length
 
     return split
 
@@ -198,9 +199,12 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     #: Written out, as the marks depend on where tasks begin and each table is read twice.
     runs = materialize(_sort_out(_runs(docs, length)), "repeated-runs")
     blocks = materialize(_sort_out(_take_apart(docs, runs, _blocks_of(length))), "repeated-blocks")
-    windows = _take_apart(docs, blocks, _windows_of(length))
-    nth = F.rank().over(Window.partitionBy("run").orderBy("doc_id", "place"))
-    repeated = windows.select("run", "doc_id", "place").withColumn("nth", nth).where("nth > 1")
+    windows = materialize(_take_apart(docs, blocks, _windows_of(length)), "repeated-windows")
+    #: The first of equal windows is found by a combined minimum, so one that very many documents have fills no task.
+    at = F.struct("doc_id", "place")
+    first = windows.groupBy("digit", "run").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last")
+    first = materialize(first.select("digit", "run", "first"), "first-windows")
+    repeated = windows.join(first, ["digit", "run"]).where(at != F.col("first"))
 
     places = runs.where("again").select("doc_id", "place").union(blocks.where("again").select("doc_id", "place"))
     start = F.floor(F.col("place") / length)
@@ -219,33 +223,55 @@ def merged_spans(spans: list[tuple[int, int]] | np.ndarray) -> list[tuple[int, i
     return merged
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def _placed(docs: DataFrame, place: str) -> DataFrame:
+    """``docs`` with a number in ``place`` that puts them in order and tells different texts apart.
+
+    It is ``doc_id``, but for rows that have none or share theirs with another
+    text: those take a hash of id and text.
+    """
+    own = F.xxhash64("doc_id", "text")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(own).alias("_least"), F.max(own).alias("_most"))
+    shared = materialize(ids.where("_least < _most").select(F.col("doc_id").alias("_shared_id")), "shared-ids")
+    found = docs.join(shared, F.col("doc_id") == F.col("_shared_id"), "left")
+    hashed = F.col("doc_id").isNull() | F.col("_shared_id").isNotNull()
+    return found.withColumn(place, F.when(hashed, own).otherwise(F.col("doc_id").cast("long"))).drop("_shared_id")
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) -> DataFrame:
     """``docs`` with the bytes that remain of each text in ``kept``, and ``n_bytes``, ``n_removed`` and ``n_spans``.
 
+    With ``as_text``, ``kept`` is text, and characters that an edge has cut in
+    two are gone.
+
     All strings are judged on the texts as they came.  Null texts count as
-    empty, and texts below ``length`` bytes stay whole.  ``doc_id`` tells
-    documents apart: rows alike in it are taken for copies of one document.
-    Other columns pass through, but for those named like the new ones.
+    empty, and texts below ``length`` bytes stay whole.  Rows alike in
+    ``doc_id`` and ``text`` are taken for copies of one document.  Different
+    texts under one id, or under none, are documents of their own whose place
+    in the order is set by a hash.  Other columns pass through, but for those
+    named like the new ones.
     """
-    new = {"kept": "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
+    new = {"kept": "string" if as_text else "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     docs = docs.drop(*new)
-    spans = repeated_spans(docs, length).withColumnRenamed("spans", "_spans")
     names = docs.columns
+    place, found = unused_name(docs, "place_in_order"), unused_name(docs, "repeated_spans")
+    placed = _placed(docs, place)
+    spans = repeated_spans(placed.select(F.col(place).alias("doc_id"), "text"), length)
+    spans = spans.select(F.col("doc_id").alias(place), F.col("spans").alias(found))
     schema = docs.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in new.items()]).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("text"), batch.column("_spans"), strict=True):
+            for text, spans in zip(batch.column("text"), batch.column(found), strict=True):
                 data = (text.as_py() or "").encode()
-                found = []
+                gone = []
                 if spans.is_valid:
-                    found = merged_spans(zip(*(spans.values.field(i).to_pylist() for i in range(2)), strict=True))
-                edges = [0, *(edge for span in found for edge in span), len(data)]
+                    gone = merged_spans(zip(*(spans.values.field(i).to_pylist() for i in range(2)), strict=True))
+                edges = [0, *(edge for span in gone for edge in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((kept, len(data), len(data) - len(kept), len(found)))
-            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+                rows.append((kept.decode("utf-8", "ignore") if as_text else kept, len(data), len(data) - len(kept), len(gone)))
+            kinds = [pa.string() if as_text else pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *columns], [*names, *new])
 
-    return docs.join(spans, "doc_id", "left").select(*names, "_spans").mapInArrow(cut, schema)
+    return placed.join(spans, place, "left").select(*names, found).mapInArrow(cut, schema)
