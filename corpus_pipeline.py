@@ -39,17 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 100 bytes or more that an earlier text has; split characters go too.
+    """All documents, without the passages of 100 bytes or more that an earlier text has.
 
-    Earlier means a smaller id.  Documents that have none, or share theirs,
-    are placed by a hash of id and text.
+    Earlier means a smaller id.  A character that a passage's edge cuts in two
+    goes with it.
     """
-    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("_shared"))
-    placed = docs.join(materialize(shared, "shared-ids"), "doc_id", "left").withColumn("_own_id", F.col("doc_id"))
-    hashed = F.col("doc_id").isNull() | F.col("_shared").isNotNull()
-    placed = placed.withColumn("doc_id", F.when(hashed, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
-    trimmed = repeats.remove_repeats(placed.drop("_shared"), length=100).withColumn("doc_id", F.col("_own_id"))
-    text = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
+    trimmed = repeats.remove_repeats(docs, length=100, as_text=True)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     return trimmed.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
