@@ -252,6 +252,7 @@ def test_a_tree_of_many_leaves_finds_neighbours_with_few_visits(spark, monkeypat
         return visited[-1][0]
 
     monkeypatch.setattr(nearest, "_calibrated_visits", watched)
+    monkeypatch.setattr(nearest, "ROWS_A_LEAF", 100)
     df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(matrix)], "vec_id long, embedding array<float>")
     found = nearest.nearest_neighbours(df, df.vec_id % 50 == 0, k=10).toPandas()
     (visits, leaves), = visited

@@ -29,8 +29,8 @@ from tonegap.sinks.tables import materialize
 #: Bounds of what is fitted on the Spark driver: sampled vectors, calibration queries and leaves.
 SAMPLE_ROWS = 20_000
 CALIBRATION_QUERIES = 200
-MOST_LEAVES = 2048
-ROWS_A_LEAF = 100
+LEAST_LEAVES, MOST_LEAVES = 8, 2048
+ROWS_A_LEAF = 4000
 #: Vectors or queries of a leaf that are compared in one task.
 ROWS_A_BLOCK = 20_000
 BRANCHES = 8
@@ -182,7 +182,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, recall
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("first_id")).limit(SAMPLE_ROWS).select("vector").toArrow()
     matrix = _matrix(sample["vector"]) if len(sample) else np.zeros((1, 1))
-    tree = ClusterTree.fit(matrix, max(1, min(MOST_LEAVES, math.ceil(total / ROWS_A_LEAF))))
+    tree = ClusterTree.fit(matrix, min(MOST_LEAVES, max(LEAST_LEAVES, math.ceil(total / ROWS_A_LEAF))))
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -23,6 +23,8 @@ from tonegap.sinks.tables import materialize
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Ranks are counted in so many groups of pieces, dealt by a hash.
 RANK_GROUPS = 4096
+#: Words whose ids a Python worker remembers, some 60 MB.
+MOST_WORDS = 250_000
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -35,7 +37,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file, MOST_WORDS)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -115,6 +115,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, most_words: int = 800_000) -> WordEncoder:
     """One encoder per file and Python worker; its dictionary serves all tasks of the worker."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, most_words)
