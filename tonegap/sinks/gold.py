@@ -32,8 +32,8 @@ def write_gold(gold: DataFrame, path: str, partition_by_date: bool = True) -> No
     """Write the gold rows as Snappy Parquet, replacing any earlier output at ``path``."""
     rows = gold.select(*GOLD_COLUMNS)
     if partition_by_date:
-        # A date holds one row per series, so clustering by date gives one file per folder.
-        rows = rows.repartition("date")
+        # Gathered by date, a folder gets one file; adaptive execution splits dates that are too large for a task.
+        rows = rows.hint("rebalance", "date")
     writer = rows.write.mode("overwrite").option("compression", "snappy")
     if partition_by_date:
         writer = writer.partitionBy("date")

@@ -37,12 +37,12 @@ def write_partitions(
 ) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
-    ``cluster`` names partition columns to shuffle on first, so each folder is
-    written by one task as one file instead of one file per task.  Use it only
-    where a folder's rows are bounded (e.g. one row per series and day).
+    ``cluster`` names partition columns to gather rows by first, so a folder gets
+    one file instead of one per task.  Adaptive execution splits folders that
+    are too large for a task among several.
     """
     if cluster:
-        df = df.repartition(*cluster)
+        df = df.hint("rebalance", *cluster)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
