@@ -9,8 +9,9 @@ again over the same folder therefore ends in the same state as one clean run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tonegap.operators import explain, reports, scoring, sentiment
@@ -20,9 +21,12 @@ from tonegap.functions.timefmt import utc_date
 from tonegap.session import new_work_dir
 from tonegap.sinks import bronze, events
 from tonegap.sinks.store import MetricsStore, backfill_rows, rows_from_state
-from tonegap.sinks.tables import materialize
+from tonegap.sinks.tables import materialize, read_log, rows_written
 from tonegap.sources.tables import read_table
 
+#: Where a backfill run writes, in the order of its report.
+SINKS = ("bronze", "daily_metrics", "silver_events", "event_table")
+
 
 def scored_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calibrated scores of every weekday of every series, materialized once for the sinks."""
@@ -91,28 +95,47 @@ def run_backfill(
 
     Layout: ``bronze/``, ``store/``, ``events/``, ``silver/`` and
     ``reports/``.  The store is seeded from the existing write log on the first
-    run only; later runs read what earlier runs stored.
+    run only; later runs read what earlier runs stored.  ``reports/writes``
+    says how many records this run had for each of the four sinks and how many
+    it wrote.
     """
     daily = backfill.shared_daily_sentiment(spark, tables_dir)
     signals = materialize(backfill.signals_from(spark, tables_dir, daily, start_day, end_day), "signals")
     scored = materialize(scoring.anomaly_score(signals), "scored-days")
 
     records = bronze.daily_records(signals, read_table(spark, tables_dir, "instruments"))
-    bronze.write_bronze_daily(records, f"{lake_dir}/bronze")
-    return _store_scored_days(spark, tables_dir, lake_dir, scored, sentiment.low_confidence_days(daily, min_articles), generator)
+    written = {sink: Observation() for sink in SINKS}
+    bronze.write_bronze_daily(records, f"{lake_dir}/bronze", written["bronze"])
+    low = sentiment.low_confidence_days(daily, min_articles)
+    state = _store_scored_days(spark, tables_dir, lake_dir, scored, low, generator, written)
+
+    anomalies = scoring.anomaly_rows(scored).count()
+    offered = (records.count(), scored.count(), anomalies, anomalies)
+    counts = [(sink, n, rows_written(written[sink])) for sink, n in zip(SINKS, offered, strict=True)]
+    report = spark.createDataFrame(counts, "sink string, offered bigint, written bigint")
+    report.write.mode("overwrite").parquet(f"{lake_dir}/reports/writes")
+    return state
 
 
 def _store_scored_days(
-    spark: SparkSession, tables_dir: str, lake_dir: str, scored: DataFrame, low: DataFrame, generator: Generator | None
+    spark: SparkSession,
+    tables_dir: str,
+    lake_dir: str,
+    scored: DataFrame,
+    low: DataFrame,
+    generator: Generator | None,
+    written: dict[str, Observation] | None = None,
 ) -> DataFrame:
     """Insert scored days, store the events of new anomalies and report; returns the store.
 
-    Days that are not in ``scored`` stay as they are.
+    Days that are not in ``scored`` stay as they are.  ``written`` counts the
+    rows that go to each sink.
     """
+    written = written or {}
     store = MetricsStore(spark, f"{lake_dir}/store")
     if not store.is_seeded():
         store.seed(_initial_store(spark, tables_dir))
-    store.insert_backfill(backfill_rows(scored))
+    store.insert_backfill(backfill_rows(scored), written=written.get("daily_metrics"))
 
     # Stored events keep their text; only days without one are explained and appended.  The table
     # is written last, so a run that broke off before it is made good under the same batch.
@@ -122,8 +145,8 @@ def _store_scored_days(
     explained = materialize(explain.explain_anomalies(anomalies, generator), "explanations")
     rows = materialize(_event_rows(explained, anomalies), "backfill-events")
     batch = table.next_batch()
-    events.write_silver(rows, f"{lake_dir}/silver", batch)
-    table.append(rows, batch)
+    events.write_silver(rows, f"{lake_dir}/silver", batch, written=written.get("silver_events"))
+    table.append(rows, batch, written.get("event_table"))
 
     low.write.mode("overwrite").parquet(f"{lake_dir}/reports/low_confidence_days")
     reports.backfill_summary(scored, low).write.mode("overwrite").parquet(f"{lake_dir}/reports/backfill_summary")
@@ -135,6 +158,20 @@ def backfill_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_backfill(spark, tables_dir, new_work_dir(spark, "backfill"))
 
 
+def backfill_write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What did a backfill run really write: records offered to each sink, written by the run, and there afterwards?"""
+    lake_dir = new_work_dir(spark, "backfill")
+    state = run_backfill(spark, tables_dir, lake_dir)
+    present = {
+        "bronze": bronze.read_bronze_daily(spark, f"{lake_dir}/bronze"),
+        "daily_metrics": state,
+        "silver_events": read_log(spark, f"{lake_dir}/silver", events.BACKFILL_EVENT, fmt="json"),
+        "event_table": events.EventTable(spark, f"{lake_dir}/events", events.BACKFILL_EVENT).read(),
+    }
+    counts = [rows.agg(F.lit(sink).alias("sink"), F.count(F.lit(1)).alias("present")) for sink, rows in present.items()]
+    return spark.read.parquet(f"{lake_dir}/reports/writes").join(reduce(DataFrame.unionByName, counts), "sink")
+
+
 def run_calibrated_backfill(
     spark: SparkSession,
     tables_dir: str,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,17 +32,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def rows_written(written: Observation) -> int:
+    """How many rows went through the write that ``written`` watched; waits until it is over."""
+    return int(written.get.get("rows") or 0)
+
+
 def write_partitions(
-    df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet", cluster: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    fmt: str = "parquet",
+    cluster: Sequence[str] = (),
+    written: Observation | None = None,
 ) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite).
 
     ``cluster`` names partition columns to gather rows by first, so a folder gets
     one file instead of one per task.  Adaptive execution splits folders that
-    are too large for a task among several.
+    are too large for a task among several.  ``written`` counts the rows in the
+    writing tasks themselves, so a repeated shuffle doesn't count them twice.
     """
     if cluster:
         df = df.hint("rebalance", *cluster)
+    if written is not None:
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -59,14 +72,15 @@ def append_batch(
     partition_cols: Sequence[str] = (),
     fmt: str = "parquet",
     cluster: bool = False,
+    written: Observation | None = None,
 ) -> None:
     """Write ``df`` as batch ``batch_id`` of an append log; replaying the batch replaces it.
 
-    ``cluster=True`` groups rows by ``partition_cols`` before writing (see
-    ``write_partitions``).
+    ``cluster=True`` groups rows by ``partition_cols`` before writing, and
+    ``written`` counts them (see ``write_partitions``).
     """
     tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-    write_partitions(tagged, path, [*partition_cols, BATCH_COLUMN], fmt, tuple(partition_cols) if cluster else ())
+    write_partitions(tagged, path, [*partition_cols, BATCH_COLUMN], fmt, tuple(partition_cols) if cluster else (), written)
 
 
 def _on_file_system(spark: SparkSession, path: str):
