@@ -2,17 +2,22 @@
 
 A text's leaves are its paragraphs; those longer than a line are cut into
 pieces from their start on, so an edit changes no piece of another paragraph.
-Runs of leaves make sections, and the sections make the root.  Equal roots
-mean equal texts.  Where roots differ, only the sections whose hashes differ
-need a closer look.  All steps are DataFrame functions.
+Runs of leaves make sections, and the sections make the root.  A section ends
+where a leaf's hash says so, so text put in or taken out changes the sections
+around it and no others.  Equal roots mean equal texts.  Where roots differ,
+only the sections that the other text lacks need a closer look.  All steps are
+DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF_CHARACTERS = 32
+#: How many leaves a section has on average.
 LEAVES_A_SECTION = 16
 #: Documents in a block that is kept in order.
 ROWS_A_BLOCK = 1000
@@ -24,10 +29,24 @@ def leaves(text: Column) -> Column:
     return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once even where ``use`` reads it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def sections(hashes: Column) -> Column:
-    """One hash for each run of ``LEAVES_A_SECTION`` leaves."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(LEAVES_A_SECTION))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, LEAVES_A_SECTION)))
+    """One hash for each run of leaves up to one whose hash is a multiple of ``LEAVES_A_SECTION``, or the last."""
+    borders = F.transform(hashes, lambda x, i: F.when(x % LEAVES_A_SECTION == 0, i + 1))
+    ends = F.array_distinct(F.concat(F.array_compact(borders), F.array(F.size(hashes))))
+
+    def cut(ends: Column) -> Column:
+        def section(end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            return F.xxhash64(F.slice(hashes, start + 1, end - start))
+
+        return F.transform(ends, section)
+
+    return _once(ends, cut)
 
 
 def root(hashes: Column) -> Column:
@@ -42,10 +61,18 @@ def fingerprint(hashes: Column) -> Column:
 
 
 def changed_sections(left: Column, right: Column) -> Column:
-    """Numbers, from 0, of the sections that differ between two texts' leaves or that only one of them has."""
-    pairs = F.arrays_zip(sections(left).alias("a"), sections(right).alias("b"))
-    numbered = F.transform(pairs, lambda pair, i: F.when(~pair["a"].eqNullSafe(pair["b"]), i))
-    return F.array_compact(numbered)
+    """Numbers, from 0, of the sections of ``right`` that ``left`` lacks, by the leaves of both texts.
+
+    With the texts swapped, these are the sections that were changed or taken out.
+    """
+
+    def numbers(own: Column) -> Column:
+        return _once(
+            F.array_except(own, sections(left)),
+            lambda new: F.array_compact(F.transform(own, lambda x, i: F.when(F.array_contains(new, x), i))),
+        )
+
+    return _once(sections(right), numbers)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -59,12 +86,16 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     Rows are dealt to blocks of neighbouring ids, wide enough for some
     thousand rows at the density of the middle half of the ids, and only the
-    first row of each block is handed to the block before.
+    first row of each block is handed to the block before.  Rows without an id
+    come first, in blocks by a hash of ``columns``.
     """
-    stats = docs.agg(F.count("doc_id"), F.percentile_approx("doc_id", [0.25, 0.75], 1000)).first()
+    known = F.col("doc_id").isNotNull()
+    stats = docs.agg(F.count("doc_id"), F.percentile_approx("doc_id", [0.25, 0.75], 1000), F.count_if(~known)).first()
     low, high = stats[1] or (0, 0)
     width = max(1, (high - low + 1) * 2 * ROWS_A_BLOCK // max(stats[0], 1))
-    docs = docs.withColumn("_block", F.floor(F.col("doc_id") / width))
+    any_block = F.pmod(F.xxhash64(*columns), F.lit(stats[2] // ROWS_A_BLOCK + 1))
+    number = F.when(known, F.floor(F.col("doc_id") / width)).otherwise(any_block)
+    docs = docs.withColumn("_block", F.struct(known.alias("known"), number.alias("number")))
     order = F.struct("doc_id", *columns)
     firsts = docs.groupBy("_block").agg(F.min_by(F.struct(*columns), order).alias("_after"))
     blocks = docs.select("_block").distinct()
@@ -82,10 +113,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of each document and of its text with the last quarter taken from the start of the next one.
 
-    Null texts count as empty.  Rows without ``doc_id`` are left out, and rows
-    alike in it follow one another.  A single document is its own next one.
+    Null texts count as empty.  Rows without ``doc_id`` come before all others,
+    and rows alike in it follow one another.  A single document is its own next
+    one.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(texts.withColumn("leaves", leaves(F.col("text"))), ["text", "leaves"])
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
